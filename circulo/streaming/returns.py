@@ -9,10 +9,10 @@ resumes where it left off.
   when the stream first started (that table is written once, next to the
   checkpoint, and reused on restart).  Events go to a Parquet folder sink,
   which with its checkpoint writes each micro-batch exactly once.
-* ``stream_daily_returns`` removes redelivered scans with streaming
-  deduplication on ``return_seq`` and keeps a running count per scan day and
-  item in update mode; each micro-batch's changed counts go to a change log,
-  and the day report reads the latest count of every (day, item).
+* ``stream_daily_returns`` keeps two running counts per scan day, of
+  distinct scan ids and of distinct items, each a streaming deduplication
+  and a count in update mode; each micro-batch's changed counts go to a
+  change log, and the report reads the latest count of every day.
 * ``stream_loan_returns`` merges each micro-batch's winning scans into a
   change log keyed by ``loan_id``; the current loans table is the stored
   loans merged with the log, where the highest ``return_seq`` per loan wins,
@@ -91,31 +91,38 @@ def _read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{log_dir}/batch-*")
 
 
+def _latest(spark: SparkSession, log_dir: str, value: str) -> DataFrame:
+    schema = f"scan_day date, {value} bigint, batch_id bigint"
+    return (_read_log(spark, log_dir, schema).groupBy("scan_day")
+            .agg(F.max(F.struct("batch_id", value))[value].alias(value)))
+
+
 def stream_daily_returns(spark: SparkSession, scans: DataFrame, folder: str,
                          allowed_lateness: str | None = None) -> DataFrame:
-    """Run the daily-count stream into ``folder``; return scans and items per scan day.
+    """Run the daily-count streams into ``folder``; return scans and items per scan day.
 
-    Without ``allowed_lateness`` no scan is ever dropped and the dedupe state
-    keeps every scan id; with a bound such as ``"30 days"`` the state of
-    older scans is evicted, and scans later than the bound are ignored.
+    Two running counts share the scan stream: distinct scan ids per day and
+    distinct items per day, each a streaming deduplication followed by a
+    count in update mode.  Without ``allowed_lateness`` no scan is ever
+    dropped and the dedupe state keeps every (day, scan id); with a bound
+    such as ``"30 days"`` a watermark on ``scanned_at`` lets that state expire.
     """
     s = scans
-    keys = ["return_seq"]
     if allowed_lateness:
         s = s.withWatermark("scanned_at", allowed_lateness)
-        keys = ["return_seq", "scanned_at"]
-    counts = (s.dropDuplicates(keys)
-               .select(F.to_date("scanned_at").alias("scan_day"), "item_id")
-               .groupBy("scan_day", "item_id").agg(F.count(F.lit(1)).alias("scans")))
-    log = f"{folder}/counts"
-    _run(counts.writeStream.outputMode("update").foreachBatch(_append_log(log)),
-         f"{folder}/_checkpoint")
-    schema = "scan_day date, item_id bigint, scans bigint, batch_id bigint"
-    latest = (_read_log(spark, log, schema)
-              .groupBy("scan_day", "item_id")
-              .agg(F.max(F.struct("batch_id", "scans"))["scans"].alias("scans")))
-    return latest.groupBy("scan_day").agg(F.sum("scans").cast("long").alias("scans"),
-                                          F.count(F.lit(1)).alias("items"))
+    days = s.select(F.to_date("scanned_at").alias("scan_day"), "return_seq", "item_id", "scanned_at")
+    counted = {}
+    for value, key in [("scans", "return_seq"), ("items", "item_id")]:
+        keys = ["scan_day", key]
+        distinct = days.dropDuplicatesWithinWatermark(keys) if allowed_lateness else days.dropDuplicates(keys)
+        counts = distinct.groupBy("scan_day").agg(F.count(F.lit(1)).alias(value))
+        log = f"{folder}/{value}"
+        _run(counts.writeStream.outputMode("update").foreachBatch(_append_log(log)),
+             f"{folder}/_checkpoint_{value}")
+        counted[value] = _latest(spark, log, value)
+    return counted["scans"].join(counted["items"], "scan_day", "full").select(
+        "scan_day", F.coalesce("scans", F.lit(0)).cast("long").alias("scans"),
+        F.coalesce("items", F.lit(0)).cast("long").alias("items"))
 
 
 def stream_loan_returns(spark: SparkSession, scans: DataFrame, loans: DataFrame,
