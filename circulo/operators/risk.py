@@ -1,10 +1,11 @@
 """Late-return risk: a logistic regression trained on past returns.
 
 Training rows are closed loans with a due date, labelled late when returned
-after the due date.  Features per loan: the loan period granted, the
-borrower's age and membership tenure at the loan date, the month of the
-loan, the folded item type, and smoothed late-return rates of the borrower
-and of the item over closed loans.  For training rows the rates leave the
+after the due date.  Features per loan: the loan period granted and
+whether the due date precedes the loan date, the loan year and month, the
+borrower's age and membership tenure at the loan date, the folded item
+type, and smoothed late-return rates of the borrower and of the item over
+closed loans.  For training rows the rates leave the
 row's own outcome out, so the label never leaks into its features.  Open
 loans are scored with the fitted model; a loan without a due date can never
 be late and scores 0.  Training and scoring are Spark ML jobs, distributed
@@ -24,8 +25,8 @@ from circulo.operators.loans import distinct_loans, with_item_type
 
 # Weight of the overall late rate in the smoothed member and item rates.
 PRIOR_WEIGHT = 5.0
-NUMERIC_FEATURES = ["loan_days", "borrower_age", "tenure_years", "loan_month",
-                    "member_late_rate", "item_late_rate"]
+NUMERIC_FEATURES = ["loan_days", "due_before_loan", "borrower_age", "tenure_years", "loan_month",
+                    "loan_year", "member_late_rate", "item_late_rate"]
 
 
 def _history(loans: DataFrame) -> DataFrame:
@@ -59,6 +60,8 @@ def loan_features(rows: DataFrame, history: DataFrame, members: DataFrame, catal
     return f.select(
         "*",
         F.coalesce(F.datediff("loan_due_date", "loan_date"), F.lit(0)).cast("double").alias("loan_days"),
+        F.coalesce(F.col("loan_due_date") < F.col("loan_date"), F.lit(False)).cast("double").alias("due_before_loan"),
+        F.year("loan_date").cast("double").alias("loan_year"),
         F.coalesce(F.datediff("loan_date", "dob") / 365.25, F.lit(0.0)).alias("borrower_age"),
         F.coalesce(F.datediff("loan_date", "date_joined") / 365.25, F.lit(0.0)).alias("tenure_years"),
         F.month("loan_date").cast("double").alias("loan_month"),
