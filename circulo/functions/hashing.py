@@ -10,10 +10,10 @@ and the row's id with SHA-256: it is fresh for every run, distinct between
 rows, and the same if Spark recomputes a task, so the stored hash and the
 stored salt always agree.
 
-A table digest is the sum, as a decimal, of a 60-bit hash of each row's
-canonical text.  It depends only on the multiset of rows: any row order,
-file split or partitioning gives the same value, while a changed, dropped or
-repeated row changes it.
+A table digest is the exact decimal sum of a 64-bit hash of each row.  It
+depends only on the multiset of rows: any row order, file split or
+partitioning gives the same value, while a changed, dropped or repeated row
+changes it.  It detects damage, not deliberate tampering.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 
 def password_hash(password: Column, salt: Column) -> Column:
@@ -49,22 +48,27 @@ def derived_guid(nonce: str, row_id: Column) -> Column:
     )
 
 
-def _canonical(df: DataFrame, name: str) -> Column:
-    """``<length>:<text>`` for a value, ``~`` for null; binary is hex-encoded first."""
-    c = F.col(name)
-    dtype = df.schema[name].dataType
-    text = F.hex(c) if isinstance(dtype, BinaryType) else c.cast("string")
-    return F.when(c.isNull(), F.lit("~")).otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text))
-
-
 def row_hash(df: DataFrame) -> Column:
-    """A 60-bit hash of a row's canonical text, as decimal(38,0)."""
-    row_text = F.concat_ws("|", *[_canonical(df, n) for n in df.columns])
-    return F.conv(F.substring(F.md5(row_text), 1, 15), 16, 10).cast("decimal(38,0)")
+    """A 64-bit hash of a whole row, as decimal(20,0).
+
+    Every column is hashed in its native type, preceded by its null flag:
+    nulls are skipped by the hash, so the flag is what tells ``(a, null)``
+    from ``(null, a)``, and null from empty text.  Column order is part of
+    the hash, so swapping two values changes it.
+    """
+    parts = []
+    for name in df.columns:
+        c = F.col(name)
+        parts += [c.isNull(), c]
+    return F.xxhash64(*parts).cast("decimal(20,0)")
 
 
 def digest_columns(df: DataFrame) -> list[Column]:
-    """Aggregates giving ``row_count`` and ``digest`` of a table in one pass."""
+    """Aggregates giving ``row_count`` and ``digest`` of a table in one pass.
+
+    The digest is the exact decimal sum of the row hashes: at most 2^63 per
+    row, so a trillion rows stay far inside decimal(38,0).
+    """
     return [
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.sum(row_hash(df)), F.lit(0).cast("decimal(38,0)")).cast("string").alias("digest"),

@@ -34,6 +34,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _findings(df: DataFrame, table: str, key: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
     """Explode (rule, column) findings whose condition holds, one pass over ``df``."""
+    if not rules:
+        rules = [("none", "none", F.lit(False))]
     tagged = F.array_compact(F.array(*[
         F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
         for rule, col, cond in rules]))
@@ -42,12 +44,26 @@ def _findings(df: DataFrame, table: str, key: str, rules: list[tuple[str, str, C
                       F.col("f.column_name").alias("column_name"), "row_key"))
 
 
+def _not_null_rules(table: str) -> list[tuple[str, str, Column]]:
+    return [("not_null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table, [])]
+
+
+def _bounds_rules(table: str) -> list[tuple[str, str, Column]]:
+    rules = [("too_long", c, too_long(c, n)) for c, n in TEXT_LIMITS.get(table, {}).items()]
+    for c, (lo, hi) in MONEY_LIMITS.get(table, {}).items():
+        v = F.col(c)
+        out = (v < F.lit(lo).cast("decimal(38,4)")) | (v > F.lit(hi).cast("decimal(38,4)"))
+        rules.append(("out_of_range", c, F.coalesce(out, F.lit(False))))
+    return rules
+
+
+def _email_rules(table: str) -> list[tuple[str, str, Column]]:
+    return [("email_format", "email", ~email_ok(F.col("email")))] if table == "members" else []
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """Nulls in the columns the schema declares NOT NULL, one row per (table, column, key)."""
-    frames = []
-    for table, cols in REQUIRED_COLUMNS.items():
-        rules = [("not_null", c, F.col(c).isNull()) for c in cols]
-        frames.append(_findings(tables[table], table, PRIMARY_KEYS[table], rules))
+    frames = [_findings(tables[t], t, PRIMARY_KEYS[t], _not_null_rules(t)) for t in REQUIRED_COLUMNS]
     return _union(frames).distinct()
 
 
@@ -118,28 +134,27 @@ def check_email_format(members: DataFrame) -> DataFrame:
 
 def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     """Text longer than its declared length and money outside its declared range."""
-    frames = []
-    for table in ["members", "catalogue", "overdue_fines", "repayments"]:
-        rules = [("too_long", c, too_long(c, n)) for c, n in TEXT_LIMITS.get(table, {}).items()]
-        for c, (lo, hi) in MONEY_LIMITS.get(table, {}).items():
-            v = F.col(c)
-            out = (v < F.lit(lo).cast("decimal(38,4)")) | (v > F.lit(hi).cast("decimal(38,4)"))
-            rules.append(("out_of_range", c, F.coalesce(out, F.lit(False))))
-        frames.append(_findings(tables[table], table, PRIMARY_KEYS[table], rules))
+    frames = [_findings(tables[t], t, PRIMARY_KEYS[t], _bounds_rules(t))
+              for t in ["members", "catalogue", "overdue_fines", "repayments"]]
     return _union(frames).distinct()
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared constraint's violations over the five stored tables, without repeats."""
-    parts = [
-        check_not_null(tables),
+    """Every declared constraint's violations over the five stored tables, without repeats.
+
+    Row-level rules (not null, lengths, money ranges, the email pattern) are
+    evaluated together in one pass over each table; key, uniqueness and
+    reference rules add one aggregation or anti join each.
+    """
+    row_level = [
+        _findings(tables[t], t, PRIMARY_KEYS[t], _not_null_rules(t) + _bounds_rules(t) + _email_rules(t))
+        for t in PRIMARY_KEYS]
+    parts = row_level + [
         check_primary_key(tables).select(*VIOLATION_COLUMNS),
         check_unique_username(tables["members"]),
         check_unique_email(tables["members"]),
         check_unique_isbn(tables["catalogue"]),
         check_foreign_keys(tables),
-        check_email_format(tables["members"]),
-        check_type_bounds(tables),
     ]
     return _union([p.select(*VIOLATION_COLUMNS) for p in parts]).distinct()
 

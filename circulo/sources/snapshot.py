@@ -3,7 +3,8 @@
 ``snapshot_export`` writes every table to a new folder and, last, a
 manifest with each table's row count and content digest.  The digest is
 taken from the rows as they are written (Spark observes the aggregate during
-the write job), so export reads the source once.  ``snapshot_verify`` re-reads
+the write job), so export reads the source once.  The per-table jobs are
+independent and run concurrently.  ``snapshot_verify`` re-reads
 each table, recomputes count and digest and compares them with the manifest;
 a table that cannot be read is a failed verdict, not an error.
 ``restore_snapshot`` restores all tables to a new folder only when every
@@ -13,6 +14,7 @@ table verifies.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +51,26 @@ def snapshot_export(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     """Write ``tables`` under ``folder`` (which must not exist) and the manifest last."""
     if path_exists(spark, folder):
         raise FileExistsError(f"snapshot folder already exists: {folder}")
-    entries = []
-    for name, df in tables.items():
+
+    def export(item):
+        name, df = item
         obs = Observation(f"snapshot_{name}")
         write_table(df.observe(obs, *digest_columns(df)), f"{folder}/{name}")
         m = obs.get
-        entries.append({"table_name": name, "row_count": int(m["row_count"]), "digest": str(m["digest"])})
+        return {"table_name": name, "row_count": int(m["row_count"]), "digest": str(m["digest"])}
+
+    entries = _each(export, list(tables.items()))
     write_text(spark, f"{folder}/{MANIFEST}", json.dumps({"tables": entries}, sort_keys=True))
     return spark.createDataFrame([(e["table_name"], e["row_count"], e["digest"]) for e in entries],
                                  MANIFEST_SCHEMA)
 
 
+def _each(fn, items: list) -> list:
+    """Run independent per-table Spark jobs concurrently; results keep the input order."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def read_manifest(spark: SparkSession, folder: str) -> list[dict]:
     return json.loads(read_text(spark, f"{folder}/{MANIFEST}"))["tables"]
 
@@ -81,23 +92,26 @@ def _verify_one(spark: SparkSession, folder: str, entry: dict) -> tuple:
 
 def snapshot_verify(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per table named in the manifest."""
-    verdicts = [_verify_one(spark, folder, e) for e in read_manifest(spark, folder)]
+    verdicts = _each(lambda e: _verify_one(spark, folder, e), read_manifest(spark, folder))
     return spark.createDataFrame(verdicts, VERDICT_SCHEMA)
 
 
 def restore_snapshot(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Restore every table to ``target`` if the whole snapshot verifies, else restore none."""
-    verdicts = [_verify_one(spark, folder, e) for e in read_manifest(spark, folder)]
+    verdicts = _each(lambda e: _verify_one(spark, folder, e), read_manifest(spark, folder))
     if not all(v[1] for v in verdicts):
         return spark.createDataFrame([(v[0], False, 0) for v in verdicts], RESTORE_SCHEMA)
     if path_exists(spark, target):
         raise FileExistsError(f"restore target already exists: {target}")
-    restored = []
-    for name, _ok, expected, _found, _reason in verdicts:
+
+    def restore(verdict):
+        name, expected = verdict[0], verdict[2]
         schema = STORED_TABLES.get(name)
         reader = spark.read.schema(schema) if schema is not None else spark.read
         write_table(reader.parquet(f"{folder}/{name}"), f"{target}/{name}")
-        restored.append((name, True, expected))
+        return (name, True, expected)
+
+    restored = _each(restore, verdicts)
     write_text(spark, f"{target}/_RESTORED.json",
                json.dumps({"from": folder, "tables": [r[0] for r in restored]}, sort_keys=True))
     return spark.createDataFrame(restored, RESTORE_SCHEMA)
