@@ -267,3 +267,33 @@ def test_approximations_within_their_bounds(spark, mid_dir):
             hi = sum(x <= v for x in values)
             target = q * len(values)
             assert v in values and lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_register_members_on_real_batches(spark, data_root, dataset):
+    from tests.oracle import duckdb_rows, reference_sql
+    d = f"{data_root}/{dataset}"
+    mem, apps = read_table(spark, d, "members"), read_table(spark, d, "member_applications")
+    accepted, rejected = members.register_members(mem, apps)
+    rows = accepted.collect()
+    cols, verdicts = duckdb_rows(d, reference_sql("validate_applications"))
+    ok_ids = sorted(r[cols.index("application_id")] for r in verdicts if r[cols.index("accepted")])
+    assert sorted(r.application_id for r in rows) == ok_ids
+    start = mem.agg(F.max("member_id")).first()[0]
+    by_app = sorted(rows, key=lambda r: r.application_id)
+    assert [r.member_id for r in by_app] == list(range(start + 1, start + 1 + len(by_app)))
+    passwords = {r.application_id: r.password for r in apps.collect()}
+    assert len({r.salt for r in rows}) == len(rows)
+    for r in rows:
+        assert bytes(r.password_hash) == sha512_utf16(passwords[r.application_id], r.salt)
+    assert rejected.count() == apps.count() - len(rows)
+
+
+def test_password_hash_on_real_patches(spark, mid_dir):
+    mem, pat = read_table(spark, mid_dir, "members"), read_table(spark, mid_dir, "member_patches")
+    salts = {r.member_id: r.salt for r in mem.collect()}
+    want = {r.patch_id: (sha512_utf16(r.password, salts[r.member_id]) if salts[r.member_id] else None)
+            for r in pat.collect() if r.password is not None and r.member_id in salts}
+    got = {r.patch_id: (bytes(r.password_hash) if r.password_hash is not None else None)
+           for r in members.patch_password_hashes(mem, pat).collect()}
+    assert got == want
