@@ -67,13 +67,16 @@ def release_returned_books(catalogue: DataFrame, changed_loans: DataFrame) -> Da
     return release_items(catalogue, changed_loans.where(F.col("changed")).select("item_id"))
 
 
-def process_returns(loans: DataFrame, scans: DataFrame, catalogue: DataFrame):
+def process_returns(loans: DataFrame, scans: DataFrame, catalogue: DataFrame,
+                    materialize: bool = True):
     """A whole return run.  Returns ``(next_loans, next_catalogue, item_report)``.
 
     A scan with a loan id targets that loan; a scan without one targets every
     loan of its item.  Item-only scans are first reduced to one winner per
     item, so a busy item costs one row per loan, not one per scan and loan.
-    Each loan then takes its highest-``return_seq`` targeting scan.
+    Each loan then takes its highest-``return_seq`` targeting scan.  With
+    ``materialize`` the per-loan targets (one row per returned loan) are
+    checkpointed once, so the three results do not each recompute them.
     """
     dated = scans.where(F.col("loan_return_date").isNotNull())
     by_loan = winning_scans(dated.where(F.col("loan_id").isNotNull()), "loan_id")
@@ -85,6 +88,8 @@ def process_returns(loans: DataFrame, scans: DataFrame, catalogue: DataFrame):
                       .agg(F.max(F.struct("_seq", "_new_return")).alias("_w"))
                       .select("loan_id", F.col("_w._seq").alias("_seq"),
                               F.col("_w._new_return").alias("_new_return")))
+    if materialize:
+        targets = targets.checkpoint()
     next_loans = _apply(loans, targets, "loan_id")
     updated = (next_loans.where("changed").select("loan_id", "item_id", "loan_return_date")
                          .dropDuplicates(["loan_id"]))

@@ -76,7 +76,7 @@ def late_return_pipeline() -> Pipeline:
         StringIndexer(inputCol="item_kind", outputCol="item_kind_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["item_kind_ix"], outputCols=["item_kind_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["item_kind_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ])
 
 
