@@ -224,3 +224,33 @@ def members_with_outstanding_fines(members: DataFrame, fines: DataFrame) -> Data
     contacts = members.select("member_id", "first_name", "last_name", "email", "telephone")
     return (contacts.join(owed.where(F.col("outstanding") > 0), "member_id")
                     .select("member_id", "first_name", "last_name", "email", "telephone", "outstanding"))
+
+
+# Reminder tiers by the longest overdue loan, in days past due.
+REMINDER_DAYS = 14
+SECOND_NOTICE_DAYS = 30
+
+
+def overdue_escalation_list(loans: DataFrame, members: DataFrame, as_of="2025-01-01",
+                            rate: Decimal = DEFAULT_RATE) -> DataFrame:
+    """Members with open overdue loans, tiered by their longest overdue loan.
+
+    ``notice`` is ``reminder`` up to 14 days past due, ``second_notice`` up to
+    30 and ``final_notice`` beyond.  Loans of unknown members are listed with
+    null contact columns, so no overdue loan is missed.
+    """
+    due, ret = F.col("loan_due_date"), F.col("loan_return_date")
+    late = distinct_loans(loans, is_overdue(due, ret, as_of) & F.col("member_id").isNotNull(),
+                          ["loan_id", "member_id", "loan_due_date"])
+    per = late.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("overdue_loans"),
+        F.max(days_overdue(due, as_of)).cast("int").alias("max_days_overdue"),
+        F.sum((days_overdue(due, as_of) * F.lit(Decimal(rate))).cast("decimal(12,1)"))
+         .cast("decimal(22,1)").alias("accrued_fee"))
+    notice = (F.when(F.col("max_days_overdue") <= REMINDER_DAYS, F.lit("reminder"))
+               .when(F.col("max_days_overdue") <= SECOND_NOTICE_DAYS, F.lit("second_notice"))
+               .otherwise(F.lit("final_notice")))
+    contacts = members.select("member_id", "first_name", "last_name", "email", "telephone")
+    return (per.join(contacts, "member_id", "left")
+               .select("member_id", "overdue_loans", "max_days_overdue", "accrued_fee",
+                       notice.alias("notice"), "first_name", "last_name", "email", "telephone"))

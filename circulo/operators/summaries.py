@@ -142,3 +142,35 @@ def fee_fine_reconciliation(loans: DataFrame, fines: DataFrame, as_of="2025-01-0
                     F.coalesce("accrued_fee", F.lit(0)).cast("decimal(22,1)").alias("accrued_fee"),
                     F.coalesce("fines_outstanding", F.lit(0)).cast("decimal(20,4)").alias("fines_outstanding")))
     return both.where(F.col("accrued_fee") != F.col("fines_outstanding"))
+
+
+# Activity segments: days since the last loan that separate active, lapsing and dormant members.
+ACTIVE_DAYS = 90
+LAPSING_DAYS = 365
+
+
+def member_activity_segments(members: DataFrame, loans: DataFrame, as_of="2025-01-01") -> DataFrame:
+    """Per member: last loan, loans in the past year, and an outreach segment as of ``as_of``.
+
+    Segments: ``departed`` (left on or before ``as_of``), ``never`` (no loan
+    on or before ``as_of``), ``active`` (last loan within 90 days),
+    ``lapsing`` (within 365 days) and ``dormant``.  Loans after ``as_of`` are
+    ignored, so the report can be rerun for any past date.
+    """
+    from circulo.functions.fees import as_date
+    day = as_date(as_of)
+    l = distinct_loans(loans, (F.col("loan_date") <= day) & F.col("member_id").isNotNull(),
+                       ["loan_id", "member_id", "loan_date"])
+    per = l.groupBy("member_id").agg(
+        F.max("loan_date").alias("last_loan_date"),
+        _flag(F.col("loan_date") > F.date_sub(day, LAPSING_DAYS)).alias("loans_last_year"))
+    m = members.select("member_id", "date_left").join(per, "member_id", "left")
+    days = F.datediff(day, F.col("last_loan_date"))
+    segment = (F.when(F.col("date_left") <= day, F.lit("departed"))
+                .when(F.col("last_loan_date").isNull(), F.lit("never"))
+                .when(days <= ACTIVE_DAYS, F.lit("active"))
+                .when(days <= LAPSING_DAYS, F.lit("lapsing"))
+                .otherwise(F.lit("dormant")))
+    return m.select("member_id", "last_loan_date", days.cast("int").alias("days_since_last_loan"),
+                    F.coalesce("loans_last_year", F.lit(0)).cast("long").alias("loans_last_year"),
+                    segment.alias("segment"))

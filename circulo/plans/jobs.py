@@ -114,6 +114,11 @@ def overdue_loans_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                                         _t(spark, data_dir, "members"), as_of)
 
 
+def overdue_escalation_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Members with overdue loans, tiered reminder, second or final notice, with contacts."""
+    return reports.overdue_escalation_list(_t(spark, data_dir, "loans"), _t(spark, data_dir, "members"), as_of)
+
+
 def never_borrowed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.never_borrowed_items(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"))
 
@@ -145,6 +150,11 @@ def item_loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.item_loan_summary(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"))
 
 
+def member_activity_segments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Members by borrowing recency for outreach: active, lapsing, dormant, never, departed."""
+    return summaries.member_activity_segments(_t(spark, data_dir, "members"), _t(spark, data_dir, "loans"), as_of)
+
+
 def member_fine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.member_fine_summary(_t(spark, data_dir, "overdue_fines"))
 
