@@ -405,8 +405,13 @@ def restore_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | Non
 
 # ---------------------------------------------------------------- streaming
 
+# Files per micro-batch of the scan stream: bounds each micro-batch's size.
+SCAN_FILES_PER_TRIGGER = 64
+
+
 def _scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_scan_stream(spark, data_dir.rstrip("/"), "loan_returns.parquet")
+    return streams.read_scan_stream(spark, data_dir.rstrip("/"), "loan_returns.parquet",
+                                    max_files_per_trigger=SCAN_FILES_PER_TRIGGER)
 
 
 def stream_book_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

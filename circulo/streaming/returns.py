@@ -7,7 +7,9 @@ resumes where it left off.
 * ``stream_book_releases`` is stateless: each scan that frees a book becomes
   an ``Available`` event, joined against the releasable loans as they stood
   when the stream first started (that table is written once, next to the
-  checkpoint, and reused on restart).  Events go to a Parquet folder sink,
+  checkpoint, and reused on restart).  Micro-batches are bounded by the
+  source's ``maxFilesPerTrigger`` and are the broadcast side of the join, so
+  the large static table is never shuffled per micro-batch.  Events go to a Parquet folder sink,
   which with its checkpoint writes each micro-batch exactly once.
 * ``stream_daily_returns`` keeps two running counts per scan day, of
   distinct scan ids and of distinct items, each a streaming deduplication
@@ -61,9 +63,11 @@ def stream_book_releases(spark: SparkSession, scans: DataFrame, loans: DataFrame
     if not path_exists(spark, f"{pinned}/_SUCCESS"):
         write_table(releasable_loans(loans, catalogue), pinned)
     releasable = spark.read.parquet(pinned)
-    events = (scans.where(F.col("loan_id").isNotNull() & F.col("loan_return_date").isNotNull())
-                   .select("return_seq", "received_at", "loan_id")
-                   .join(releasable, "loan_id")
+    batch = (scans.where(F.col("loan_id").isNotNull() & F.col("loan_return_date").isNotNull())
+                  .select("return_seq", "received_at", "loan_id"))
+    # Each micro-batch (bounded by the source's maxFilesPerTrigger) is the
+    # broadcast side; the large pinned table is scanned without a shuffle.
+    events = (F.broadcast(batch).join(releasable, "loan_id")
                    .select("return_seq", "received_at", "loan_id", "item_id",
                            F.lit("Available").alias("current_status")))
     _run(events.writeStream.format("parquet").option("path", f"{folder}/events"),
