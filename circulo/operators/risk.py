@@ -71,7 +71,7 @@ def loan_features(rows: DataFrame, history: DataFrame, members: DataFrame, catal
     )
 
 
-def late_return_pipeline() -> Pipeline:
+def late_return_stages() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="item_kind", outputCol="item_kind_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["item_kind_ix"], outputCols=["item_kind_vec"], handleInvalid="keep"),
@@ -82,7 +82,7 @@ def late_return_pipeline() -> Pipeline:
 
 def fit_late_return_model(history: DataFrame, members: DataFrame, catalogue: DataFrame) -> PipelineModel:
     train = loan_features(history, history, members, catalogue, leave_one_out=True)
-    return late_return_pipeline().fit(train)
+    return late_return_stages().fit(train)
 
 
 def score_loans(model: PipelineModel, rows: DataFrame, history: DataFrame, members: DataFrame,

@@ -83,6 +83,7 @@ def test_overdue_fee_rule(spark):
 
 
 def test_password_hash_vector(spark):
+    # The password and salt are made up for the test.
     salt = "00000000-0000-4000-8000-00000000ABCD"
     df = spark.createDataFrame([("pw-1", salt), ("pw-1", None)], "p string, s string")
     got = [r.h for r in df.select(password_hash(F.col("p"), F.col("s")).alias("h")).collect()]

@@ -1,4 +1,7 @@
-"""Generic conform, validate and append for the stored tables."""
+"""Generic conform, validate and append for the stored tables.
+
+All rows here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

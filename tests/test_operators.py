@@ -1,4 +1,7 @@
-"""Operators on hand-built rows, and properties checked against brute-force versions."""
+"""Operators on hand-built rows, and properties checked against brute-force versions.
+
+Usernames, emails and passwords in the hand-built rows are made up for the tests.
+"""
 
 import datetime as dt
 import re
