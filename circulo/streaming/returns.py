@@ -113,8 +113,12 @@ def stream_daily_returns(spark: SparkSession, scans: DataFrame, folder: str,
     """
     s = scans
     if allowed_lateness:
-        s = s.withWatermark("scanned_at", allowed_lateness)
-    days = s.select(F.to_date("scanned_at").alias("scan_day"), "return_seq", "item_id", "scanned_at")
+        # Watermarks need a zone-aware timestamp; scan times are wall-clock
+        # times without a zone, read here in the session time zone.
+        s = (s.withColumn("_event_time", F.col("scanned_at").cast("timestamp"))
+              .withWatermark("_event_time", allowed_lateness))
+    days = s.select(F.to_date("scanned_at").alias("scan_day"), "return_seq", "item_id",
+                    *(["_event_time"] if allowed_lateness else []))
     counted = {}
     for value, key in [("scans", "return_seq"), ("items", "item_id")]:
         keys = ["scan_day", key]

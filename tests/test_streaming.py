@@ -73,3 +73,16 @@ def test_daily_counts_resume_without_double_counting(spark, small_dir):
     pdf["day"] = pdf.scanned_at.dt.date
     want = {d: (g.return_seq.nunique(), g.item_id.nunique()) for d, g in pdf.groupby("day")}
     assert {r.scan_day: (r.scans, r.items) for r in got.collect()} == want
+
+
+def test_daily_counts_with_bounded_lateness(spark, small_dir):
+    folder, files = _split_source(small_dir, 2)
+    for path, chunk in files:
+        pq.write_table(chunk, path)
+    out = new_output_dir(spark, "test-daily-late")
+    got = streams.stream_daily_returns(spark, streams.read_scan_stream(spark, folder, max_files_per_trigger=1),
+                                       out, allowed_lateness="60 days")
+    pdf = pq.read_table(f"{small_dir}/loan_returns.parquet").to_pandas()
+    pdf["day"] = pdf.scanned_at.dt.date
+    want = {d: (g.return_seq.nunique(), g.item_id.nunique()) for d, g in pdf.groupby("day")}
+    assert {r.scan_day: (r.scans, r.items) for r in got.collect()} == want
