@@ -93,6 +93,20 @@ def total_loans(loans: DataFrame, on_date="2024-02-24") -> DataFrame:
     return matched.agg(F.count_distinct("loan_id").cast("int").alias("no_of_loans"))
 
 
+def total_loans_on_dates(loans: DataFrame, dates: DataFrame) -> DataFrame:
+    """Distinct loans made on each date of the ``loan_date`` column of ``dates``, zeros included.
+
+    Loans are counted once per date with partial aggregation, then joined to
+    the requested dates; a null or unmatched date gets 0.
+    """
+    wanted = dates.select("loan_date")
+    counts = (distinct_loans(loans.join(wanted.distinct(), "loan_date", "left_semi"),
+                             columns=["loan_id", "loan_date"])
+              .groupBy("loan_date").agg(F.count(F.lit(1)).alias("n")))
+    return (wanted.join(counts, "loan_date", "left")
+                  .select("loan_date", F.coalesce("n", F.lit(0)).cast("int").alias("no_of_loans")))
+
+
 def total_loans_by_date(loans: DataFrame, start="2019-01-01", end="2024-12-31") -> DataFrame:
     """Distinct loans made on every date from ``start`` to ``end``, zeros included.
 
@@ -102,10 +116,7 @@ def total_loans_by_date(loans: DataFrame, start="2019-01-01", end="2024-12-31")
     spark = loans.sparkSession
     lo, hi = as_date(start), as_date(end)
     days = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("loan_date"))
-    counts = (distinct_loans(loans, F.col("loan_date").between(lo, hi), ["loan_id", "loan_date"])
-              .groupBy("loan_date").agg(F.count(F.lit(1)).alias("n")))
-    return (days.join(counts, "loan_date", "left")
-                .select("loan_date", F.coalesce("n", F.lit(0)).cast("int").alias("no_of_loans")))
+    return total_loans_on_dates(loans.where(F.col("loan_date").between(lo, hi)), days)
 
 
 def members_joined_by(members: DataFrame, year: int = 2020) -> DataFrame:

@@ -39,9 +39,9 @@ def _db(spark: SparkSession, data_dir: str) -> Library:
 
 # ---------------------------------------------------------------- reads and reports
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members table with its declared schema, every row and column."""
-    return _t(spark, data_dir, "members")
+def table_scan(spark: SparkSession, data_dir: str, name: str = "members") -> DataFrame:
+    """A library table (members by default) with its declared schema, every row and column."""
+    return _t(spark, data_dir, name)
 
 
 def title_search(spark: SparkSession, data_dir: str, term: str | None = "the") -> DataFrame:

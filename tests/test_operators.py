@@ -300,3 +300,11 @@ def test_password_hash_on_real_patches(spark, mid_dir):
     got = {r.patch_id: (bytes(r.password_hash) if r.password_hash is not None else None)
            for r in members.patch_password_hashes(mem, pat).collect()}
     assert got == want
+
+
+def test_total_loans_on_a_column_of_dates(spark):
+    ls = loans_df(spark, [loan(1, 1, 1, D(2024, 2, 24)), loan(1, 1, 1, D(2024, 2, 24)), loan(2, 1, 1, D(2024, 2, 24)),
+                          loan(3, 1, 1, D(2024, 2, 25))])
+    dates = spark.createDataFrame([(D(2024, 2, 24),), (D(2024, 2, 2),), (None,)], "loan_date date")
+    got = sorted(((r.loan_date or D(1, 1, 1)), r.no_of_loans) for r in reports.total_loans_on_dates(ls, dates).collect())
+    assert got == [(D(1, 1, 1), 0), (D(2024, 2, 2), 0), (D(2024, 2, 24), 2)]
