@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from circulo.functions.dates import bad_date, parse_loose_date
 from circulo.functions.text import fold, too_long
 from circulo.operators.ids import assign_dense_ids
+from circulo.sources.outputs import materialize
 from circulo.sources.schemas import ITEM_INPUT_LIMITS
 
 ITEM_REQUIRED = ["item_title", "item_type", "author", "current_status"]
@@ -48,7 +49,7 @@ def acquisition_reasons(catalogue: DataFrame, batch: DataFrame) -> DataFrame:
                | too_long("current_status", ITEM_INPUT_LIMITS["current_status"])
                | too_long("isbn_no", ITEM_INPUT_LIMITS["isbn_no"]), F.lit("too_long")),
     ]
-    b = b.withColumn("_base", F.array_compact(F.array(*rules)))
+    b = materialize(b.withColumn("_base", F.array_compact(F.array(*rules))))
     first = (b.where((F.size("_base") == 0) & F.col("_isbn").isNotNull())
               .groupBy("_isbn").agg(F.min("intake_id").alias("_first")))
     b = b.join(first, "_isbn", "left")

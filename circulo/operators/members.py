@@ -20,6 +20,7 @@ from circulo.functions.dates import bad_date, parse_loose_date
 from circulo.functions.hashing import derived_guid, new_run_nonce, password_hash
 from circulo.functions.text import email_ok, fold, too_long
 from circulo.operators.ids import assign_dense_ids
+from circulo.sources.outputs import materialize
 from circulo.sources.schemas import MEMBER_INPUT_LIMITS, MEMBERS
 
 APPLICATION_REQUIRED = ["username", "password", "first_name", "last_name", "address_1",
@@ -66,7 +67,8 @@ def application_reasons(members: DataFrame, applications: DataFrame) -> DataFram
         F.when(F.col("_utaken"), F.lit("username_taken")),
         F.when(F.col("_etaken"), F.lit("email_taken")),
     ]
-    apps = apps.withColumn("_base", _reasons(*row_rules))
+    # The judged batch feeds the in-batch duplicate test and the result.
+    apps = materialize(apps.withColumn("_base", _reasons(*row_rules)))
     passing = apps.where(F.size("_base") == 0)
     first_user = passing.where(F.col("_fu").isNotNull()).groupBy("_fu").agg(F.min("application_id").alias("_first_u"))
     first_email = passing.where(F.col("_fe").isNotNull()).groupBy("_fe").agg(F.min("application_id").alias("_first_e"))
@@ -91,7 +93,7 @@ def validate_applications_atomic(members: DataFrame, applications: DataFrame) ->
     ``batch_failures`` is a scalar subquery over the judged batch, so no row
     is collected to the Spark driver.
     """
-    judged = validate_applications(members, applications)
+    judged = materialize(validate_applications(members, applications))
     failures = judged.where(~F.col("accepted")).select(F.count(F.lit(1))).scalar()
     return judged.select("application_id", (failures == 0).alias("accepted"), "reasons",
                          failures.cast("long").alias("batch_failures"))
@@ -223,7 +225,7 @@ def update_member_details(members: DataFrame, patches: DataFrame):
     keeps its stored value; nothing is ever set to null.  A new password is
     hashed with the member's stored salt, which never changes.
     """
-    judged = patch_row_reasons(members, patches)
+    judged = materialize(patch_row_reasons(members, patches))
     candidates = judged.where(F.size("reasons") == 0)
     accepted_ids, clashed = resolve_patch_clashes(candidates)
     accepted = candidates.join(accepted_ids.select("patch_id"), "patch_id", "left_semi")

@@ -39,6 +39,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's checkpoint folder and return the stored copy.
+
+    Used for small intermediate results that several branches of a plan
+    read, so they are computed once and later branches do not recompute
+    them; it also cuts the lineage a lost executor would replay.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, unique by time and a random suffix."""
     root = ensure_checkpoint_dir(spark)
