@@ -15,11 +15,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from circulo.functions.fees import DEFAULT_RATE, as_date, days_overdue, is_overdue, overdue_fee
 from circulo.functions.text import fold, with_title_match
-from circulo.operators.loans import LOAN_COLUMNS, distinct_loans, open_loan
+from circulo.operators.loans import distinct_loans, open_loan
+from circulo.sources.outputs import materialize
 
 OVERDUE = "overdue"
 LOST = "lost/removed"
@@ -209,12 +209,13 @@ def loans_per_item(loans: DataFrame) -> DataFrame:
 def top_borrowed_items(loans: DataFrame, catalogue: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most borrowed items, by distinct loans then item id, ranked 1..k.
 
-    The top-k keeps at most ``k`` rows per task before merging, and the
-    ranked result (at most ``k`` rows) is what gets broadcast to fetch titles.
+    The top-k keeps at most ``k`` rows per task before merging; the ranked
+    result (at most ``k`` rows) is checkpointed once and is what gets
+    broadcast to fetch titles, so loans are read once.
     """
     top = loans_per_item(loans).orderBy(F.col("loans").desc(), F.col("item_id").asc()).limit(int(k))
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("loans").desc(), F.col("item_id").asc())).cast("int"))
+    ranked = materialize(top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("loans").desc(), F.col("item_id").asc())).cast("int")))
     titles = catalogue.select("item_id", "item_title").join(
         F.broadcast(ranked.select("item_id")), "item_id", "left_semi")
     return (ranked.join(titles, "item_id", "left")

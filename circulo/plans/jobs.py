@@ -14,7 +14,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from circulo.operators import acquisitions as acq
 from circulo.operators import approx, members, quality, reports, returns, risk, summaries
