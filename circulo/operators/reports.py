@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from circulo.functions.fees import DEFAULT_RATE, as_date, days_overdue, is_overdue, overdue_fee
 from circulo.functions.text import fold, with_title_match
 from circulo.operators.loans import distinct_loans, open_loan
+from circulo.operators.skew import salted_join
 from circulo.sources.outputs import materialize
 
 OVERDUE = "overdue"
@@ -56,19 +57,30 @@ def loans_due(loans: DataFrame, catalogue: DataFrame, as_of="2025-01-01", days:
     return due.join(items, "item_id").select("loan_id", "item_id", "item_title", "loan_due_date")
 
 
+def _fines_of_known_members(members: DataFrame, fines: DataFrame, contact_columns: list[str]) -> DataFrame:
+    """Fines joined to their (existing) member, with the member columns a view needs.
+
+    Joining members and fines first keeps the loans side to a single join on
+    ``member_id``: one shuffle of loans instead of one per member-keyed join.
+    """
+    f = fines.select("member_id", "total_overdue_fine", "fines_outstanding")
+    return members.select("member_id", *contact_columns).join(f, "member_id")
+
+
 def loan_history(members: DataFrame, catalogue: DataFrame, loans: DataFrame,
                  fines: DataFrame) -> DataFrame:
     """Each distinct loan with its item and every fine of its member.
 
     Fines belong to members, not loans: m loans and n fines of one member
-    give m x n rows.  Loans of unknown members or items are left out.
+    give m x n rows.  Loans of unknown members or items are left out.  The
+    fan-out join is salted, so a member holding a large share of the loans
+    is spread over many tasks.
     """
     l = distinct_loans(loans, F.col("member_id").isNotNull(),
                        ["loan_id", "member_id", "item_id", "loan_date", "loan_due_date"])
     with_item = l.join(catalogue.select("item_id", "item_title"), "item_id")
-    known = with_item.join(members.select("member_id"), "member_id", "left_semi")
-    f = fines.select("member_id", "total_overdue_fine", "fines_outstanding")
-    return known.join(f, "member_id").select(
+    owed = _fines_of_known_members(members, fines, [])
+    return salted_join(with_item, owed, "member_id").select(
         "loan_id", "member_id", "item_id", "item_title", "loan_date", "loan_due_date",
         "total_overdue_fine", "fines_outstanding")
 
@@ -79,9 +91,8 @@ def items_overdue(members: DataFrame, catalogue: DataFrame, loans: DataFrame,
     items = overdue_items(catalogue, ["item_id", "item_title"])
     l = distinct_loans(loans, F.col("member_id").isNotNull(), ["loan_id", "member_id", "item_id"])
     lent = l.join(items, "item_id")
-    contacts = members.select("member_id", "first_name", "last_name", "email", "telephone")
-    f = fines.select("member_id", "total_overdue_fine", "fines_outstanding")
-    return (lent.join(contacts, "member_id").join(f, "member_id")
+    owed = _fines_of_known_members(members, fines, ["first_name", "last_name", "email", "telephone"])
+    return (salted_join(lent, owed, "member_id")
                 .select("item_title", "total_overdue_fine", "fines_outstanding", "member_id",
                         "first_name", "last_name", "email", "telephone"))
 
