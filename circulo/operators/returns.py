@@ -5,7 +5,8 @@ target (an item, or a loan) the scan with the highest ``return_seq`` wins;
 redelivered copies of a scan agree, so the winner is well defined.  Winners
 are computed with one aggregation per target key and applied with a left
 join, so each loans row is matched at most once and the row count never
-changes.  Applying the same scans again gives the same tables.
+changes.  Joins on ``item_id`` are salted, because a few items hold a
+large share of the loans.  Applying the same scans again gives the same tables.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from circulo.functions.text import fold
 from circulo.operators.loans import LOAN_COLUMNS
+from circulo.operators.skew import salted_join
 
 CATALOGUE_COLUMNS = ["item_id", "item_title", "item_type", "author", "year_of_publication",
                      "date_added", "current_status", "date_lost_or_removed", "isbn_no"]
@@ -30,7 +32,9 @@ def winning_scans(scans: DataFrame, key: str) -> DataFrame:
 
 
 def _apply(loans: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    joined = loans.join(winners, key, "left")
+    # Items are skewed (a few hold a large share of loans); loan ids are not.
+    joined = (salted_join(loans, winners, key, "left") if key == "item_id"
+              else loans.join(winners, key, "left"))
     changed = F.col("_seq").isNotNull()
     return joined.select(
         *[F.when(changed, F.col("_new_return")).otherwise(F.col(c)).alias(c)
@@ -82,7 +86,7 @@ def process_returns(loans: DataFrame, scans: DataFrame, catalogue: DataFrame,
     by_loan = winning_scans(dated.where(F.col("loan_id").isNotNull()), "loan_id")
     by_item = winning_scans(dated.where(F.col("loan_id").isNull()).drop("loan_id"), "item_id")
     loan_keys = loans.select("loan_id", "item_id").dropDuplicates(["loan_id"])
-    via_item = loan_keys.join(by_item, "item_id").select("loan_id", "_seq", "_new_return")
+    via_item = salted_join(loan_keys, by_item, "item_id").select("loan_id", "_seq", "_new_return")
     targets = (by_loan.unionByName(via_item)
                       .groupBy("loan_id")
                       .agg(F.max(F.struct("_seq", "_new_return")).alias("_w"))
