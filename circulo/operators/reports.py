@@ -80,7 +80,7 @@ def loan_history(members: DataFrame, catalogue: DataFrame, loans: DataFrame,
                        ["loan_id", "member_id", "item_id", "loan_date", "loan_due_date"])
     with_item = l.join(catalogue.select("item_id", "item_title"), "item_id")
     owed = _fines_of_known_members(members, fines, [])
-    return salted_join(with_item, owed, "member_id").select(
+    return salted_join(with_item, owed, "member_id", hot_from=loans).select(
         "loan_id", "member_id", "item_id", "item_title", "loan_date", "loan_due_date",
         "total_overdue_fine", "fines_outstanding")
 
@@ -92,7 +92,7 @@ def items_overdue(members: DataFrame, catalogue: DataFrame, loans: DataFrame,
     l = distinct_loans(loans, F.col("member_id").isNotNull(), ["loan_id", "member_id", "item_id"])
     lent = l.join(items, "item_id")
     owed = _fines_of_known_members(members, fines, ["first_name", "last_name", "email", "telephone"])
-    return (salted_join(lent, owed, "member_id")
+    return (salted_join(lent, owed, "member_id", hot_from=loans)
                 .select("item_title", "total_overdue_fine", "fines_outstanding", "member_id",
                         "first_name", "last_name", "email", "telephone"))
 

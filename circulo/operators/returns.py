@@ -33,7 +33,7 @@ def winning_scans(scans: DataFrame, key: str) -> DataFrame:
 
 def _apply(loans: DataFrame, winners: DataFrame, key: str) -> DataFrame:
     # Items are skewed (a few hold a large share of loans); loan ids are not.
-    joined = (salted_join(loans, winners, key, "left") if key == "item_id"
+    joined = (salted_join(loans, winners, key, "left", hot_from=loans) if key == "item_id"
               else loans.join(winners, key, "left"))
     changed = F.col("_seq").isNotNull()
     return joined.select(
@@ -86,7 +86,7 @@ def process_returns(loans: DataFrame, scans: DataFrame, catalogue: DataFrame,
     by_loan = winning_scans(dated.where(F.col("loan_id").isNotNull()), "loan_id")
     by_item = winning_scans(dated.where(F.col("loan_id").isNull()).drop("loan_id"), "item_id")
     loan_keys = loans.select("loan_id", "item_id").dropDuplicates(["loan_id"])
-    via_item = salted_join(loan_keys, by_item, "item_id").select("loan_id", "_seq", "_new_return")
+    via_item = salted_join(loan_keys, by_item, "item_id", hot_from=loans).select("loan_id", "_seq", "_new_return")
     targets = (by_loan.unionByName(via_item)
                       .groupBy("loan_id")
                       .agg(F.max(F.struct("_seq", "_new_return")).alias("_w"))

@@ -31,11 +31,19 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> D
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int = DEFAULT_SALTS, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
-    """``big.join(small, key, how)`` for ``how`` in inner and left, balanced for hot keys."""
+                salts: int = DEFAULT_SALTS, min_share: float = DEFAULT_MIN_SHARE,
+                hot_from: DataFrame | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` for ``how`` in inner and left, balanced for hot keys.
+
+    ``hot_from`` is where hot keys are counted, by default ``big`` itself.
+    Passing the stored table that ``big`` derives from (a one-column scan)
+    avoids computing ``big`` twice; any key it marks hot only costs a little
+    replication, so an approximate source is safe.
+    """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, min_share).withColumn(_HOT, F.lit(True)))
+    source = (hot_from if hot_from is not None else big).select(key)
+    hot = F.broadcast(hot_keys(source, key, min_share).withColumn(_HOT, F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     spread = (big.join(hot, key, "left")
                  .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
