@@ -19,6 +19,9 @@ resumes where it left off.
   change log keyed by ``loan_id``; the current loans table is the stored
   loans merged with the log, where the highest ``return_seq`` per loan wins,
   so arrival order, lateness and a replayed micro-batch make no difference.
+
+Change logs are compacted into generations once enough micro-batch folders
+accumulate, so reads stay proportional to the keys, not to the history.
 """
 
 from __future__ import annotations
@@ -87,12 +90,58 @@ def _append_log(log_dir: str):
     return write
 
 
+# Compact a change log once this many micro-batch folders follow its latest generation.
+COMPACT_AFTER_BATCHES = 64
+
+
+def _folders(spark: SparkSession, log_dir: str) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+    """The newest complete compacted generation and the micro-batch folders after it.
+
+    Names are ``batch-<id>-<tag>`` and ``compacted-<last id>-<tag>``; a
+    folder counts only once its ``_SUCCESS`` marker exists.
+    """
+    if not path_exists(spark, log_dir):
+        return None, []
+    done = {}
+    for f in list_files(spark, log_dir):
+        if f.endswith("/_SUCCESS"):
+            folder = f.rsplit("/", 2)[-2]
+            kind, number, _ = folder.split("-", 2)
+            done[folder] = (kind, int(number))
+    gens = sorted((n, f) for f, (k, n) in done.items() if k == "compacted")
+    latest = gens[-1] if gens else None
+    after = -1 if latest is None else latest[0]
+    batches = sorted((n, f) for f, (k, n) in done.items() if k == "batch" and n > after)
+    return latest, batches
+
+
 def _read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
-    files = [f for f in list_files(spark, log_dir) if f.endswith(".parquet")] \
-        if path_exists(spark, log_dir) else []
-    if not files:
+    latest, batches = _folders(spark, log_dir)
+    paths = ([f"{log_dir}/{latest[1]}"] if latest else []) + [f"{log_dir}/{f}" for _, f in batches]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{log_dir}/batch-*")
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def compact_log(spark: SparkSession, log_dir: str, keys: list[str], order: list[str], schema,
+                min_batches: int = COMPACT_AFTER_BATCHES) -> bool:
+    """Write a new generation holding the latest row per ``keys`` (by ``order``) if enough
+    micro-batches have accumulated.  Returns whether a generation was written.
+
+    Earlier folders are left in place; readers stop reading them once the
+    new generation's ``_SUCCESS`` marker exists.
+    """
+    _, batches = _folders(spark, log_dir)
+    if len(batches) < min_batches:
+        return False
+    last = batches[-1][0]
+    rows = _read_log(spark, log_dir, schema).where(F.col("batch_id") <= last)
+    value_cols = [c for c in rows.columns if c not in keys]
+    latest = (rows.groupBy(*keys).agg(F.max(F.struct(*order, *[c for c in value_cols if c not in order]))
+                                       .alias("_l"))
+                  .select(*keys, *[F.col(f"_l.{c}").alias(c) for c in value_cols]))
+    latest.select(*rows.columns).write.parquet(f"{log_dir}/compacted-{last:012d}-{uuid.uuid4().hex[:8]}")
+    return True
 
 
 def _latest(spark: SparkSession, log_dir: str, value: str) -> DataFrame:
@@ -127,12 +176,16 @@ def stream_daily_returns(spark: SparkSession, scans: DataFrame, folder: str,
         log = f"{folder}/{value}"
         _run(counts.writeStream.outputMode("update").foreachBatch(_append_log(log)),
              f"{folder}/_checkpoint_{value}")
+        compact_log(spark, log, ["scan_day"], ["batch_id"], f"scan_day date, {value} bigint, batch_id bigint")
         counted[value] = _latest(spark, log, value)
     return counted["scans"].join(counted["items"], "scan_day", "full").select(
         "scan_day", F.coalesce("scans", F.lit(0)).cast("long").alias("scans"),
         F.coalesce("items", F.lit(0)).cast("long").alias("items"))
 
 
+CHANGE_SCHEMA = "loan_id bigint, _seq bigint, _new_return date, batch_id bigint"
+
+
 def stream_loan_returns(spark: SparkSession, scans: DataFrame, loans: DataFrame,
                         folder: str) -> DataFrame:
     """Run the loan upsert stream into ``folder``; return the merged loans table."""
@@ -144,13 +197,13 @@ def stream_loan_returns(spark: SparkSession, scans: DataFrame, loans: DataFrame,
         _append_log(f"{folder}/changes")(best, batch_id)
 
     _run(winners.writeStream.foreachBatch(merge), f"{folder}/_checkpoint")
+    compact_log(spark, f"{folder}/changes", ["loan_id"], ["_seq"], CHANGE_SCHEMA)
     return merged_loans(spark, loans, f"{folder}/changes")
 
 
 def merged_loans(spark: SparkSession, loans: DataFrame, log_dir: str) -> DataFrame:
     """Stored loans (one row per loan id) merged with a change log of winning scans."""
-    schema = "loan_id bigint, _seq bigint, _new_return date, batch_id bigint"
-    changes = (_read_log(spark, log_dir, schema).groupBy("loan_id")
+    changes = (_read_log(spark, log_dir, CHANGE_SCHEMA).groupBy("loan_id")
                .agg(F.max(F.struct("_seq", "_new_return")).alias("_w"))
                .select("loan_id", F.col("_w._new_return").alias("_new_return")))
     base = loans.select(*LOAN_COLUMNS).dropDuplicates(["loan_id"])

@@ -86,3 +86,19 @@ def test_daily_counts_with_bounded_lateness(spark, small_dir):
     pdf["day"] = pdf.scanned_at.dt.date
     want = {d: (g.return_seq.nunique(), g.item_id.nunique()) for d, g in pdf.groupby("day")}
     assert {r.scan_day: (r.scans, r.items) for r in got.collect()} == want
+
+
+def test_compacted_change_log_gives_the_same_loans(spark, small_dir):
+    folder, files = _split_source(small_dir, 5)
+    for path, chunk in files:
+        pq.write_table(chunk, path)
+    loans = read_table(spark, small_dir, "loans")
+    out = new_output_dir(spark, "test-compact")
+    before = streams.stream_loan_returns(
+        spark, streams.read_scan_stream(spark, folder, max_files_per_trigger=1), loans, out)
+    expected = sorted(before.collect())
+    assert streams.compact_log(spark, f"{out}/changes", ["loan_id"], ["_seq"], streams.CHANGE_SCHEMA,
+                               min_batches=2)
+    latest, remaining = streams._folders(spark, f"{out}/changes")
+    assert latest is not None and remaining == []
+    assert sorted(streams.merged_loans(spark, loans, f"{out}/changes").collect()) == expected
