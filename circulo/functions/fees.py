@@ -28,16 +28,12 @@ def as_date(value) -> Column:
 
 def is_overdue(due: Column, returned: Column, as_of) -> Column:
     """Open and past due on ``as_of``."""
-    return returned.isNull() & (due < as_of_date(as_of))
-
-
-def as_of_date(as_of) -> Column:
-    return as_date(as_of)
+    return returned.isNull() & (due < as_date(as_of))
 
 
 def days_overdue(due: Column, as_of) -> Column:
     """Whole days from ``due`` to ``as_of``."""
-    return F.datediff(as_of_date(as_of), due)
+    return F.datediff(as_date(as_of), due)
 
 
 def overdue_fee(due: Column, returned: Column, as_of, rate: Decimal = DEFAULT_RATE) -> Column:

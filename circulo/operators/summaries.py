@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulo.functions.dates import month_start
-from circulo.functions.fees import DEFAULT_RATE, is_overdue, overdue_fee
+from circulo.functions.fees import DEFAULT_RATE, as_date, is_overdue, overdue_fee
 from circulo.functions.text import fold
 from circulo.operators.loans import distinct_loans, open_loan, with_item_type
 
@@ -157,7 +157,6 @@ def member_activity_segments(members: DataFrame, loans: DataFrame, as_of="2025-0
     ``lapsing`` (within 365 days) and ``dormant``.  Loans after ``as_of`` are
     ignored, so the report can be rerun for any past date.
     """
-    from circulo.functions.fees import as_date
     day = as_date(as_of)
     l = distinct_loans(loans, (F.col("loan_date") <= day) & F.col("member_id").isNotNull(),
                        ["loan_id", "member_id", "loan_date"])
