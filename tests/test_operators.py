@@ -308,3 +308,22 @@ def test_total_loans_on_a_column_of_dates(spark):
     dates = spark.createDataFrame([(D(2024, 2, 24),), (D(2024, 2, 2),), (None,)], "loan_date date")
     got = sorted(((r.loan_date or D(1, 1, 1)), r.no_of_loans) for r in reports.total_loans_on_dates(ls, dates).collect())
     assert got == [(D(1, 1, 1), 0), (D(2024, 2, 2), 0), (D(2024, 2, 24), 2)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_member_updates_are_idempotent(spark, data_root, dataset):
+    from circulo.sources.outputs import materialize
+    d = f"{data_root}/{dataset}"
+    mem, pat = read_table(spark, d, "members"), read_table(spark, d, "member_patches")
+    once = materialize(members.update_member_details(mem, pat)[0])
+    twice = members.update_member_details(once, pat)[0]
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+@pytest.mark.parametrize("apply", [returns.record_returns, returns.record_returns_by_loan])
+def test_returns_are_idempotent(spark, small_dir, apply):
+    from circulo.sources.outputs import materialize
+    ls, sc = read_table(spark, small_dir, "loans"), read_table(spark, small_dir, "loan_returns")
+    once = materialize(apply(ls, sc).drop("changed"))
+    twice = apply(once, sc).drop("changed")
+    assert sorted(twice.collect()) == sorted(once.collect()) and once.count() == ls.count()
