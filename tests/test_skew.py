@@ -81,17 +81,18 @@ def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
     big = spark.range(0, 6000).select(F.col("id").alias("row"),
                                       F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 97).alias("k"))
     small = spark.createDataFrame([(k, f"v{k}-{j}") for k in range(0, 50) for j in range(3)], "k long, v string")
-    assert [r.k for r in hot_keys(big, "k", 0.2).collect()] == [1]
+    hot = hot_keys(big, "k", 0.2, buckets=8).collect()
+    assert [(r.k, r[1]) for r in hot] == [(1, 3)]
     for how in ["inner", "left"]:
         want = sorted(big.join(small, "k", how).collect())
-        got = salted_join(big, small, "k", how, salts=8, min_share=0.2)
+        got = salted_join(big, small, "k", how, min_share=0.2, buckets=8)
         assert sorted(got.select(*big.join(small, "k", how).columns).collect()) == want
     keys = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
     try:
-        joined = salted_join(big, small, "k", "inner", salts=8, min_share=0.2)
+        joined = salted_join(big, small, "k", "inner", min_share=0.2, buckets=8)
         parts = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
         plain = big.join(small, "k").where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
