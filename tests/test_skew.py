@@ -102,3 +102,18 @@ def test_salted_join_equals_plain_join_and_spreads_hot_keys(spark):
             else:
                 spark.conf.set(k, v)
     assert plain == 1 and parts > 1
+
+
+@pytest.mark.parametrize("name", ["monthly_circulation", "overdue_loans_report", "loans_due",
+                                  "check_foreign_keys"])
+def test_adaptive_execution_splits_hot_partitions(spark, skewed_dir, skew_settings, name):
+    # Many-to-one joins on member or item are left to adaptive execution; with
+    # enough map tasks (coalescing off here, as on a large input) it splits them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = getattr(jobs, name)(spark, skewed_dir)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert "skew=true" in plan
