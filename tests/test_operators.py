@@ -327,3 +327,28 @@ def test_returns_are_idempotent(spark, small_dir, apply):
     once = materialize(apply(ls, sc).drop("changed"))
     twice = apply(once, sc).drop("changed")
     assert sorted(twice.collect()) == sorted(once.collect()) and once.count() == ls.count()
+
+
+def test_null_member_loan_excludes_nobody_and_is_reported(spark):
+    mem = members_df(spark, [member(1, "a"), member(2, "b")])
+    ls = loans_df(spark, [loan(1, None, 5), loan(2, 1, 5)])
+    assert [r.member_id for r in reports.members_without_loans(mem, ls).collect()] == [2]
+    cat = catalogue_df(spark, [item(5)])
+    fines = fines_df(spark, [])
+    tables = {"members": mem, "catalogue": cat, "loans": ls, "overdue_fines": fines,
+              "repayments": spark.createDataFrame([], "repayment_id long, fine_id long, repayment_date timestamp_ntz, "
+                                                      "amount_repaid decimal(19,4), repayment_method string")}
+    found = {(r.table_name, r.column_name, r.row_key) for r in quality.check_not_null(tables).collect()}
+    assert found == {("loans", "member_id", "1")}
+
+
+def test_money_bounds(spark):
+    from decimal import Decimal as Dec
+    fines = fines_df(spark, [(1, 1, Dec("214748.3647"), Dec("0"), Dec("214748.3647")),
+                             (2, 1, Dec("214748.3648"), Dec("0"), Dec("214748.3648")),
+                             (3, 1, Dec("-214748.3649"), Dec("0"), Dec("0"))])
+    tables = {"members": members_df(spark, []), "catalogue": catalogue_df(spark, []), "overdue_fines": fines,
+              "repayments": spark.createDataFrame([], "repayment_id long, fine_id long, repayment_date timestamp_ntz, "
+                                                      "amount_repaid decimal(19,4), repayment_method string")}
+    found = {(r.row_key, r.column_name) for r in quality.check_type_bounds(tables).collect()}
+    assert found == {("2", "total_overdue_fine"), ("2", "fines_outstanding"), ("3", "total_overdue_fine")}
