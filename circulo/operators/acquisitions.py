@@ -34,9 +34,14 @@ def assign_item_ids(catalogue: DataFrame, batch: DataFrame) -> DataFrame:
 
 def acquisition_reasons(catalogue: DataFrame, batch: DataFrame) -> DataFrame:
     """Every acquisition with the sorted reasons it is rejected for (empty when accepted)."""
+    b = batch.withColumn("_isbn", fold("isbn_no"))
+    # Only catalogue ISBNs that occur in the batch matter: the semi join lets
+    # the (small) batch keys be broadcast instead of shuffling the catalogue.
+    wanted = b.select("_isbn").where(F.col("_isbn").isNotNull()).distinct()
     held = (catalogue.select(fold("isbn_no").alias("_isbn")).where(F.col("_isbn").isNotNull())
+                     .join(wanted, "_isbn", "left_semi")
                      .distinct().withColumn("_held", F.lit(True)))
-    b = batch.withColumn("_isbn", fold("isbn_no")).join(held, "_isbn", "left")
+    b = b.join(held, "_isbn", "left")
     rules = [
         F.when(F.col("item_title").isNull() | F.col("item_type").isNull() | F.col("author").isNull()
                | F.col("current_status").isNull(), F.lit("not_null")),

@@ -84,9 +84,12 @@ def validate_batch(table: str, current: DataFrame, rows: DataFrame, order_col: s
             rules.append(F.when(F.col(col).isNotNull() & F.col(f"_known_{col}").isNull(), F.lit("foreign_key")))
     uniques = [c for c in UNIQUE_COLUMNS.get(table, []) if c in rows.columns]
     for c in uniques:
-        held = current.select(fold(c).alias(f"_f_{c}")).where(F.col(f"_f_{c}").isNotNull()).distinct() \
-            .withColumn(f"_held_{c}", F.lit(True))
-        judged = judged.withColumn(f"_f_{c}", fold(c)).join(held, f"_f_{c}", "left")
+        judged = judged.withColumn(f"_f_{c}", fold(c))
+        wanted = judged.select(f"_f_{c}").where(F.col(f"_f_{c}").isNotNull()).distinct()
+        held = (current.select(fold(c).alias(f"_f_{c}")).where(F.col(f"_f_{c}").isNotNull())
+                       .join(wanted, f"_f_{c}", "left_semi").distinct()
+                       .withColumn(f"_held_{c}", F.lit(True)))
+        judged = judged.join(held, f"_f_{c}", "left")
         rules.append(F.when(F.coalesce(F.col(f"_held_{c}"), F.lit(False)), F.lit(f"{c}_taken")))
     judged = judged.withColumn("_base", F.array_compact(F.array(*rules)))
     dup = []

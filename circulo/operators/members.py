@@ -41,10 +41,16 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def _taken_keys(members: DataFrame, column: str, out: str) -> DataFrame:
-    """Distinct folded non-null values of a member column, flagged as taken."""
-    return (members.select(fold(column).alias("_k")).where(F.col("_k").isNotNull())
-                   .distinct().withColumn(out, F.lit(True)))
+def _taken_keys(members: DataFrame, column: str, out: str, wanted: DataFrame) -> DataFrame:
+    """Folded non-null values of a member column that also occur in ``wanted._k``, flagged.
+
+    The member side is first cut down to the batch's keys with a semi join,
+    which adaptive execution runs as a broadcast of the (small) batch keys
+    when their runtime size allows, so the members table is not shuffled.
+    """
+    keys = members.select(fold(column).alias("_k")).where(F.col("_k").isNotNull())
+    batch_keys = wanted.where(F.col("_k").isNotNull()).distinct()
+    return keys.join(batch_keys, "_k", "left_semi").distinct().withColumn(out, F.lit(True))
 
 
 def application_reasons(members: DataFrame, applications: DataFrame) -> DataFrame:
@@ -57,8 +63,10 @@ def application_reasons(members: DataFrame, applications: DataFrame) -> DataFram
     apps = (applications
             .withColumn("_fu", fold("username"))
             .withColumn("_fe", fold("email")))
-    apps = (apps.join(_taken_keys(members, "username", "_utaken").withColumnRenamed("_k", "_fu"), "_fu", "left")
-                .join(_taken_keys(members, "email", "_etaken").withColumnRenamed("_k", "_fe"), "_fe", "left"))
+    taken_u = _taken_keys(members, "username", "_utaken", apps.select(F.col("_fu").alias("_k")))
+    taken_e = _taken_keys(members, "email", "_etaken", apps.select(F.col("_fe").alias("_k")))
+    apps = (apps.join(taken_u.withColumnRenamed("_k", "_fu"), "_fu", "left")
+                .join(taken_e.withColumnRenamed("_k", "_fe"), "_fe", "left"))
     row_rules = [
         F.when(_any([F.col(c).isNull() for c in APPLICATION_REQUIRED]), F.lit("not_null")),
         F.when(_any([too_long(c, n) for c, n in MEMBER_INPUT_LIMITS.items()]), F.lit("too_long")),
@@ -163,7 +171,9 @@ def patch_row_reasons(members: DataFrame, patches: DataFrame) -> DataFrame:
                 .join(stored, "member_id", "left"))
     taken = []
     for col, key, reason in [("username", "_fu", "username_taken"), ("email", "_fe", "email_taken")]:
+        wanted = p.select(key).where(F.col(key).isNotNull()).distinct()
         holders = (members.select(fold(col).alias(key), "member_id").where(F.col(key).isNotNull())
+                          .join(wanted, key, "left_semi")
                           .groupBy(key).agg(F.min("member_id").alias(f"_min{key}"),
                                             F.max("member_id").alias(f"_max{key}")))
         p = p.join(holders, key, "left")
