@@ -55,3 +55,26 @@ def test_snapshot_round_trip_and_damage(spark, small_dir, scratch):
     report = snap.restore_snapshot(spark, damaged, none_dir).collect()
     assert not any(r.restored for r in report) and all(r.rows_restored == 0 for r in report)
     assert not os.path.exists(none_dir)
+
+
+def test_export_never_overwrites(spark, small_dir, scratch):
+    import pytest
+    db = Library.read(spark, small_dir)
+    snap.snapshot_export(spark, {"loans": db.loans}, scratch)
+    with pytest.raises(FileExistsError):
+        snap.snapshot_export(spark, {"loans": db.loans}, scratch)
+
+
+def test_return_run_publishes_both_tables_together(spark, small_dir, scratch):
+    import json
+    from circulo.plans import jobs
+    report = jobs.process_returns(spark, small_dir, out_dir=scratch)
+    manifest = json.load(open(os.path.join(scratch, "_PUBLISHED.json")))
+    assert set(manifest["tables"]) == {"loans", "catalogue"}
+    for path in manifest["tables"].values():
+        assert os.path.exists(os.path.join(path, "_SUCCESS"))
+        assert os.path.getmtime(os.path.join(path, "_SUCCESS")) <= os.path.getmtime(
+            os.path.join(scratch, "_PUBLISHED.json"))
+    loans = spark.read.parquet(manifest["tables"]["loans"])
+    assert loans.count() == spark.read.parquet(f"{small_dir}/loans.parquet").count()
+    assert report.count() > 0
