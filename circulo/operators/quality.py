@@ -92,6 +92,23 @@ def check_unique(df: DataFrame, table: str, column: str, key: str) -> DataFrame:
                           F.lit(column).alias("column_name"), F.col(key).cast("string").alias("row_key")))
 
 
+def check_unique_columns(df: DataFrame, table: str, columns: list[str], key: str) -> DataFrame:
+    """``check_unique`` for several columns of one table, from one pass over it.
+
+    Each row contributes one (column, folded value) pair per non-null column;
+    clashes are found per pair by one aggregation and picked by a semi join.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), fold(c).alias("_v"))
+                                for c in columns]))
+    folded = (df.select(F.col(key).cast("string").alias("row_key"), pairs.alias("p"))
+                .select("row_key", "p.column_name", "p._v").where(F.col("_v").isNotNull()))
+    clashing = (folded.groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("_n"))
+                      .where("_n > 1").select("column_name", "_v"))
+    return (folded.join(clashing, ["column_name", "_v"], "left_semi")
+                  .select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"),
+                          "column_name", "row_key"))
+
+
 def check_unique_username(members: DataFrame) -> DataFrame:
     return check_unique(members, "members", "username", "member_id")
 
@@ -151,8 +168,7 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for t in PRIMARY_KEYS]
     parts = row_level + [
         check_primary_key(tables).select(*VIOLATION_COLUMNS),
-        check_unique_username(tables["members"]),
-        check_unique_email(tables["members"]),
+        check_unique_columns(tables["members"], "members", ["username", "email"], "member_id"),
         check_unique_isbn(tables["catalogue"]),
         check_foreign_keys(tables),
     ]
