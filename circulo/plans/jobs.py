@@ -80,35 +80,43 @@ def total_loans(spark: SparkSession, data_dir: str, on_date="2024-02-24") -> Dat
 
 def total_loans_by_date(spark: SparkSession, data_dir: str, start="2019-01-01",
                         end="2024-12-31") -> DataFrame:
+    """Distinct loans made on every date from start to end, zeros included."""
     return reports.total_loans_by_date(_t(spark, data_dir, "loans"), start, end)
 
 
 def members_joined_by(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Members who joined in or before a year, leavers included."""
     return reports.members_joined_by(_t(spark, data_dir, "members"), year)
 
 
 def members_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who have never borrowed, with contact details."""
     return reports.members_without_loans(_t(spark, data_dir, "members"), _t(spark, data_dir, "loans"))
 
 
 def distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member id with at least one loan."""
     return reports.distinct_borrowers(_t(spark, data_dir, "loans"))
 
 
 def departed_members_with_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers still holding unreturned loans."""
     return reports.departed_members_with_open_loans(_t(spark, data_dir, "members"),
                                                     _t(spark, data_dir, "loans"))
 
 
 def loans_open_on_date(spark: SparkSession, data_dir: str, on_date="2024-06-30") -> DataFrame:
+    """Loans that were out on a given date."""
     return reports.loans_open_on_date(_t(spark, data_dir, "loans"), on_date)
 
 
 def late_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed loans returned after their due date, with days late."""
     return reports.late_returns_report(_t(spark, data_dir, "loans"))
 
 
 def overdue_loans_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open loans past due with fee, title and borrower contact."""
     return reports.overdue_loans_report(_t(spark, data_dir, "loans"), _t(spark, data_dir, "catalogue"),
                                         _t(spark, data_dir, "members"), as_of)
 
@@ -119,22 +127,27 @@ def overdue_escalation_list(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 
 def never_borrowed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue items never lent, for stock weeding."""
     return reports.never_borrowed_items(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"))
 
 
 def lost_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost or removed items with their open loans."""
     return reports.lost_items_report(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"))
 
 
 def top_borrowed_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most borrowed items, ranked."""
     return reports.top_borrowed_items(_t(spark, data_dir, "loans"), _t(spark, data_dir, "catalogue"), k)
 
 
 def repayment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repayment with its fine and the fine's member."""
     return reports.repayment_history(_t(spark, data_dir, "repayments"), _t(spark, data_dir, "overdue_fines"))
 
 
 def members_with_outstanding_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact list of members who still owe money on fines."""
     return reports.members_with_outstanding_fines(_t(spark, data_dir, "members"),
                                                   _t(spark, data_dir, "overdue_fines"))
 
@@ -142,10 +155,12 @@ def members_with_outstanding_fines(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- summaries
 
 def member_loan_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per member: loans, open and overdue loans, accrued fee, last loan date."""
     return summaries.member_loan_summary(_t(spark, data_dir, "members"), _t(spark, data_dir, "loans"), as_of)
 
 
 def item_loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: loans, open loans, borrowers, first and last loan dates."""
     return summaries.item_loan_summary(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"))
 
 
@@ -155,27 +170,33 @@ def member_activity_segments(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 
 
 def member_fine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member: fines charged, paid and outstanding."""
     return summaries.member_fine_summary(_t(spark, data_dir, "overdue_fines"))
 
 
 def monthly_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and distinct borrowers per month and item type."""
     return summaries.monthly_circulation(_t(spark, data_dir, "loans"), _t(spark, data_dir, "catalogue"))
 
 
 def overdue_by_item_type(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open overdue loans and accrued fees per item type."""
     return summaries.overdue_by_item_type(_t(spark, data_dir, "loans"), _t(spark, data_dir, "catalogue"), as_of)
 
 
 def repayment_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayments and takings per day and payment method."""
     return summaries.repayment_daily_totals(_t(spark, data_dir, "repayments"))
 
 
 def fine_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fines whose figures do not add up or disagree with repayments."""
     return summaries.fine_balance_reconciliation(_t(spark, data_dir, "overdue_fines"),
                                                  _t(spark, data_dir, "repayments"))
 
 
 def fee_fine_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Members whose accrued fees differ from their outstanding fines."""
     return summaries.fee_fine_reconciliation(_t(spark, data_dir, "loans"),
                                              _t(spark, data_dir, "overdue_fines"), as_of)
 
@@ -183,14 +204,17 @@ def fee_fine_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 # ---------------------------------------------------------------- approximate statistics
 
 def approx_distinct_borrowers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct borrowers per month (HyperLogLog++)."""
     return approx.approx_distinct_borrowers_by_month(_t(spark, data_dir, "loans"))
 
 
 def approx_loan_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 of days on loan per item type."""
     return approx.approx_loan_duration_quantiles(_t(spark, data_dir, "loans"), _t(spark, data_dir, "catalogue"))
 
 
 def approx_top_borrowed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items holding at least 1/1500 of all loans, from one scan."""
     return approx.approx_top_borrowed_items(_t(spark, data_dir, "loans"))
 
 
@@ -204,34 +228,42 @@ def late_return_risk(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # ---------------------------------------------------------------- data quality
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in columns the schema declares NOT NULL."""
     return quality.check_not_null(_db(spark, data_dir).tables())
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated primary keys."""
     return quality.check_primary_key(_db(spark, data_dir).tables())
 
 
 def check_unique_username(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usernames that clash ignoring case and trailing spaces."""
     return quality.check_unique_username(_t(spark, data_dir, "members"))
 
 
 def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null emails that clash ignoring case and trailing spaces."""
     return quality.check_unique_email(_t(spark, data_dir, "members"))
 
 
 def check_unique_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null ISBNs that clash ignoring case and trailing spaces."""
     return quality.check_unique_isbn(_t(spark, data_dir, "catalogue"))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References that point to no parent row."""
     return quality.check_foreign_keys(_db(spark, data_dir).tables())
 
 
 def check_email_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails that fail the schema's LIKE pattern."""
     return quality.check_email_format(_t(spark, data_dir, "members"))
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text over its declared length and money outside its declared range."""
     return quality.check_type_bounds(_db(spark, data_dir).tables())
 
 
@@ -246,10 +278,12 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def status_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue statuses that disagree with open loans or known values."""
     return quality.status_consistency_audit(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"))
 
 
 def credential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose hash or salt is missing, malformed or shared."""
     return quality.credential_audit(_t(spark, data_dir, "members"))
 
 
@@ -275,11 +309,13 @@ def load_acquisitions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reason each membership application would be rejected."""
     return members.validate_applications(_t(spark, data_dir, "members"),
                                          _t(spark, data_dir, "member_applications"))
 
 
 def validate_applications_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application batch judged as one all-or-nothing insert."""
     return members.validate_applications_atomic(_t(spark, data_dir, "members"),
                                                 _t(spark, data_dir, "member_applications"))
 
@@ -310,6 +346,7 @@ def update_member_details(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def password_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hash for each change request that sets a new password."""
     return members.patch_password_hashes(_t(spark, data_dir, "members"), _t(spark, data_dir, "member_patches"))
 
 
@@ -414,16 +451,19 @@ def _scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_book_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming availability events for return scans that free a book."""
     out = out_dir or new_output_dir(spark, "stream_book_releases")
     return streams.stream_book_releases(spark, _scan_stream(spark, data_dir), _t(spark, data_dir, "loans"),
                                         _t(spark, data_dir, "catalogue"), out)
 
 
 def stream_daily_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming distinct scans and items per scan day."""
     out = out_dir or new_output_dir(spark, "stream_daily_returns")
     return streams.stream_daily_returns(spark, _scan_stream(spark, data_dir), out)
 
 
 def stream_loan_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming upsert of return scans into loans by loan id."""
     out = out_dir or new_output_dir(spark, "stream_loan_returns")
     return streams.stream_loan_returns(spark, _scan_stream(spark, data_dir), _t(spark, data_dir, "loans"), out)
