@@ -52,8 +52,9 @@ LIKE_CONTAINS_REGEX_SQL = r"""concat('(?s)', array_join(transform(
     WHEN tok = '%' THEN '.*'
     WHEN tok = '_' THEN '.'
     WHEN tok = '[' THEN '\\['
+    WHEN tok = '[^]' THEN '\\^'
     WHEN startswith(tok, '[') THEN concat('[',
-      regexp_replace(substr(tok, 2, length(tok) - 2), '([\\\\\\[&])', '\\\\\\\\$1'), ']')
+      regexp_replace(substr(tok, 2, length(tok) - 2), '([\\\\\\[&])', '\\\\$1'), ']')
     ELSE concat('\\Q', replace(tok, '\\E', '\\E\\\\E\\Q'), '\\E')
   END), ''))"""
 
@@ -63,6 +64,9 @@ def like_contains_regex_sql(term_sql: str) -> str:
     return LIKE_CONTAINS_REGEX_SQL.format(term=term_sql)
 
 
+NO_MATCH = "(?!)"
+
+
 def sql_string_literal(value: str) -> str:
     """Quote a Python string as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -78,7 +82,14 @@ def search_regex(spark, term: str | None) -> str | None:
     if term is None:
         return None
     expr = like_contains_regex_sql(f"lower({sql_string_literal(term)})")
-    return spark.sql(f"SELECT {expr} AS r").first()["r"]
+    regex = spark.sql(f"SELECT {expr} AS r").first()["r"]
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(regex)
+    except Exception:
+        # A class with a reversed range such as [c-a] holds no character, so
+        # no title can match the term.
+        return NO_MATCH
+    return regex
 
 
 def with_title_match(df: DataFrame, title: str, term: str | None, out: str) -> DataFrame:

@@ -33,6 +33,11 @@ def titles(spark):
     ("[%]", {"100% sure"}),
     ("[", {"t[e]st"}),
     ("école", {"ÉCOLE"}),
+    ("[c-a]", set()),
+    ("[[]", {"t[e]st"}),
+    ("[a\\]", {"The Cat", "a_c", "abc", "a\\b"}),
+    ("[&&]", set()),
+    ("[^]", set()),
 ])
 def test_title_search_dialect(titles, term, expected):
     got = {r.t for r in with_title_match(titles, "t", term, "m").where("m").collect()}
