@@ -45,7 +45,9 @@ def email_ok(c: Column | str) -> Column:
 # SQL text that turns a search term into a Java regular expression which
 # finds the term anywhere in a string, following the LIKE dialect above.
 # Tokens: a bracket class, %, _, an unclosed [, or a run of plain characters.
-# Plain runs are quoted with \Q..\E; inside classes \, [ and & are escaped.
+# Plain runs are quoted with \Q..\E.  Inside classes, reversed ranges such as
+# c-a hold no character and are dropped; \, [ and & are escaped.  A class
+# left empty matches nothing (or, negated, any character).
 LIKE_CONTAINS_REGEX_SQL = r"""concat('(?s)', array_join(transform(
   regexp_extract_all({term}, '(\\[[^\\]]+\\]|%|_|\\[|[^%_\\[]+)', 1),
   tok -> CASE
@@ -53,8 +55,8 @@ LIKE_CONTAINS_REGEX_SQL = r"""concat('(?s)', array_join(transform(
     WHEN tok = '_' THEN '.'
     WHEN tok = '[' THEN '\\['
     WHEN tok = '[^]' THEN '\\^'
-    WHEN startswith(tok, '[') THEN concat('[',
-      regexp_replace(substr(tok, 2, length(tok) - 2), '([\\\\\\[&])', '\\\\$1'), ']')
+    WHEN startswith(tok, '[') THEN (
+      CASE WHEN size(filter(regexp_extract_all(CASE WHEN substr(tok, 2, 1) = '^' THEN substr(tok, 3, length(tok) - 3) ELSE substr(tok, 2, length(tok) - 2) END, '(?s)(.-.|.)', 1), p -> NOT (length(p) = 3 AND substr(p, 1, 1) > substr(p, 3, 1)))) = 0 THEN (CASE WHEN substr(tok, 2, 1) = '^' THEN '.' ELSE '(?!)' END) ELSE concat('[', CASE WHEN substr(tok, 2, 1) = '^' THEN '^' ELSE '' END, regexp_replace(array_join(filter(regexp_extract_all(CASE WHEN substr(tok, 2, 1) = '^' THEN substr(tok, 3, length(tok) - 3) ELSE substr(tok, 2, length(tok) - 2) END, '(?s)(.-.|.)', 1), p -> NOT (length(p) = 3 AND substr(p, 1, 1) > substr(p, 3, 1))), ''), '([\\\\\\[&])', '\\\\$1'), ']') END)
     ELSE concat('\\Q', replace(tok, '\\E', '\\E\\\\E\\Q'), '\\E')
   END), ''))"""
 

@@ -62,7 +62,8 @@ def brute_contains(title: str, term: str) -> bool:
     return match(0, 0)
 
 
-piece = st.sampled_from(["a", "b", "c", "%", "_", "[ab]", "[a-c]", "[^b]", "[^a-b]", " ", "-", "^"])
+piece = st.sampled_from(["a", "b", "c", "%", "_", "[ab]", "[a-c]", "[^b]", "[^a-b]", "[c-a]", "[^c-a]",
+                         "[c-ab]", " ", "-", "^"])
 
 
 @settings(max_examples=40, deadline=None)
@@ -71,3 +72,14 @@ def test_search_matches_brute_force(spark, term):
     df = spark.createDataFrame([(t,) for t in TITLES], "t string")
     got = {r.t for r in with_title_match(df, "t", term, "m").where("m").collect()}
     assert got == {t for t in TITLES if brute_contains(t, term)}, term
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(piece, min_size=1, max_size=3).map("".join))
+def test_sql_table_function_agrees(spark, small_dir, term):
+    from circulo.functions.text import sql_string_literal
+    from circulo.operators.reports import title_search
+    from circulo.plans.sql import register_library
+    db = register_library(spark, small_dir)
+    via_sql = spark.sql(f"SELECT * FROM title_search({sql_string_literal(term)})")
+    assert sorted(via_sql.collect()) == sorted(title_search(db.catalogue, term).collect()), term
