@@ -150,10 +150,11 @@ def random_strings(count: int, seed: int = 7) -> list[str]:
 
 
 def identifiers(words: list[str], count: int, seed: int = 8) -> list[str]:
-    """Labelled samples of ordinary long names: words joined as in code, paths, versions and addresses."""
+    """Labelled samples of ordinary long names: words joined as in code, paths and addresses, and long numbers."""
     rng = np.random.default_rng(seed)
     styles = [str.lower, str.upper, str.capitalize]
     made = [style(w) for w in words for style in styles]
+    made += ["".join(map(str, rng.integers(0, 10, int(rng.integers(10, 30))))) for _ in range(count // 10)]
     for _ in range(count if words else 0):
         style = styles[int(rng.integers(3))]
         parts = [style(words[i]) for i in rng.integers(0, len(words), int(rng.integers(1, 6)))]
