@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from circulo.llm import textarrays as ta
 from circulo.llm.components import components
-from circulo.llm.stored import stored
+from circulo.llm.stored import rows_of, stored
 
 SHINGLE_WORDS = 5
 #: Two documents at similarity 0.75 share one of 36 bands of 5 values with probability 0.99994.
@@ -157,8 +157,8 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
              .join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b"))
     likely = stored(pairs.select("a", "b", "marks_a", "marks_b").mapInArrow(_likely, "a long, b long"), "likely")
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "sets")
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+    sets = stored(rows_of(docs, "doc_id", wanted).mapInArrow(_sets, "id long, shingles binary"), "sets")
     links = (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
              .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"))
     several = (members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))

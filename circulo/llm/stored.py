@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from circulo.sources.outputs import new_output_dir, write_table
 
@@ -16,3 +17,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Size of the filter in bits: 8 MB at most are broadcast, however many ids there are.
+FILTER_BITS = 1 << 26
+
+
+def rows_of(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in the one column of ``ids``.
+
+    A bitmap of fixed size, with a bit for each id's hash, first drops most other rows where
+    they are read.  So wide rows that nothing asks for are not shuffled; if there are so many
+    ids that the bitmap fills up, it only drops less.
+    """
+    def bit(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
+
+    name = ids.columns[0]
+    bitmap = (ids.groupBy(F.bitmap_bucket_number(bit(name)).alias("id_bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit(name))).alias("id_bits")))
+    place = F.bitmap_bit_position(bit(column))
+    byte = F.conv(F.hex(F.substring(F.col("id_bits"), (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = (df.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit(column)) == F.col("id_bucket"))
+              .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(df.columns))
+    return likely.join(ids.withColumnRenamed(name, column), column, "left_semi").select(df.columns)
