@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.llm import decontaminate, language, mixing, nearduplicates, secrets
+from circulo.llm import decontaminate, language, mixing, nearduplicates, nearest, secrets, warc
 from circulo.sources.tables import table_path
 
 
@@ -12,6 +12,12 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = nearest.usable(_read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return nearest.nearest(vectors, vectors.where("id % 100 = 0"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by fixed rules and by Markov models."""
     return secrets.find_secrets(_read(spark, data_dir, "documents"))
@@ -22,6 +28,11 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearduplicates.near_duplicates(_read(spark, data_dir, "documents"))
 
 
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    return warc.archived_pages(_read(spark, data_dir, "pages"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from those that are labelled and not held out."""
     return language.identify(_read(spark, data_dir, "documents"))

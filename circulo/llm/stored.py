@@ -23,12 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
-def rows_of(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in the one column of ``ids``.
+def possibly_in(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Adds ``flag``: false where ``column`` is surely not in the one column of ``ids``.
 
-    A bitmap of fixed size, with a bit for each id's hash, first drops most other rows where
-    they are read.  So wide rows that nothing asks for are not shuffled; if there are so many
-    ids that the bitmap fills up, it only drops less.
+    The test is a bitmap of fixed size with a bit for each id's hash.  If there are so many
+    ids that it fills up, it only says "possibly" more often.
     """
     def bit(name: str):
         return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
@@ -38,6 +37,12 @@ def rows_of(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit(name))).alias("id_bits")))
     place = F.bitmap_bit_position(bit(column))
     byte = F.conv(F.hex(F.substring(F.col("id_bits"), (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    likely = (df.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit(column)) == F.col("id_bucket"))
-              .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(df.columns))
-    return likely.join(ids.withColumnRenamed(name, column), column, "left_semi").select(df.columns)
+    is_set = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return (df.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit(column)) == F.col("id_bucket"), "left")
+            .withColumn(flag, is_set).drop("id_bucket", "id_bits"))
+
+
+def rows_of(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in the one column of ``ids``; other rows are mostly not shuffled."""
+    likely = possibly_in(df, column, ids, "id_likely").where("id_likely")
+    return likely.join(ids.withColumnRenamed(ids.columns[0], column), column, "left_semi").select(df.columns)
