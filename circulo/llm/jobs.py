@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.llm import decontaminate, language, mixing, nearduplicates, nearest, secrets, warc
+from circulo.llm import decontaminate, language, mixing, nearduplicates, nearest, passages, secrets, warc
 from circulo.sources.tables import table_path
 
 
@@ -46,3 +46,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold copies of benchmark items, exact or edited."""
     return decontaminate.contaminated(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat across documents."""
+    return passages.repeated_passages(_read(spark, data_dir, "documents"))

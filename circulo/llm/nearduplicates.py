@@ -102,7 +102,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first, piece.count), pa.array(rows, pa.binary())], ["id", "set"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b, set, set) whose sets of shingles are similar enough."""
     part, whole = SIMILAR
     for batch in batches:
         sure = []
@@ -160,7 +161,7 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
     wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
     sets = stored(rows_of(docs, "doc_id", wanted).mapInArrow(_sets, "id long, shingles binary"), "sets")
     links = (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-             .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"))
+             .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
     several = (members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                .where("a < b").select("a", "b"))
     groups = components(links.unionByName(several))
