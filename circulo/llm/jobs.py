@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.llm import decontaminate, language, mixing, nearduplicates, nearest, passages, secrets, warc
+from circulo.llm import decontaminate, language, licences, mixing, nearduplicates, nearest, passages, secrets, warc
 from circulo.sources.tables import table_path
 
 
@@ -51,3 +51,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat across documents."""
     return passages.repeated_passages(_read(spark, data_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licences.find_licences(_read(spark, data_dir, "documents"))

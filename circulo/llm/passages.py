@@ -1,7 +1,7 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs cut where their content says.
 
 A copied passage seldom begins and ends with a line of its own.  Texts are therefore cut
-after sentences, so a passage yields the same paragraphs wherever it stands, and adjacent
+after clauses, so a passage yields the same paragraphs wherever it stands, and adjacent
 repeated paragraphs are joined again.
 """
 
@@ -21,11 +21,11 @@ from circulo.llm.stored import FILTER_BITS, stored
 
 #: Four bands of two values: paragraphs at similarity 0.75 share one with probability 0.96, equal ones always.
 BANDS, ROWS = 4, 2
-#: A sentence of at least so many words ends a paragraph; shorter ones go with the next.
+#: A clause of at least so many words ends a paragraph; shorter ones go with the next.
 PARAGRAPH_WORDS = 8
 #: Adjacent repeated paragraphs count as a passage from so many words on.
-PASSAGE_WORDS = 30
-_SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?;"])
+PASSAGE_WORDS = 25
+_CLAUSE_END = np.isin(np.arange(256), [ord(c) for c in ".!?;:,"])
 _found = pa.schema([("doc_id", pa.int64()), ("start_word", pa.int64()), ("end_word", pa.int64()), ("node", pa.int64()),
                     ("bands", pa.list_(pa.int64())), ("shingles", pa.binary())])
 
@@ -39,8 +39,8 @@ class Paragraphs:
         last = np.ones(n, bool)
         last[:-1] = w.text[1:] != w.text[:-1]
         line = np.append(piece.data, 0)[w.end] == 10
-        # Text without sentences is cut at words chosen by their hash.
-        stop = last | line | _SENTENCE_END[piece.data[w.end - 1]] | (w.hash % np.uint64(256) == 0)
+        # Long clauses are cut at words chosen by their hash.
+        stop = last | line | _CLAUSE_END[piece.data[w.end - 1]] | (w.hash % np.uint64(16) == 0)
         ends = np.flatnonzero(stop) + 1
         length = np.diff(np.append(0, ends))
         ends = ends[(length >= PARAGRAPH_WORDS) | last[ends - 1]]
