@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.llm import decontaminate, language, licences, mixing, nearduplicates, nearest, passages, secrets, warc
+from circulo.llm import decontaminate, language, licences, mixing, nearduplicates, nearest, passages, personal, secrets, warc
 from circulo.sources.tables import table_path
 
 
@@ -56,3 +56,8 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence statements in every document."""
     return licences.find_licences(_read(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by fixed rules and a trained sequence model."""
+    return personal.find_personal_data(_read(spark, data_dir, "documents"))
