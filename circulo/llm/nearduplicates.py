@@ -47,7 +47,7 @@ def super_minhash(text: np.ndarray, element: np.ndarray, count: int, slots: int)
             break
         text, element, pick = text[going], element[going], pick[going]
         if order is None:
-            order = np.tile(np.arange(slots, dtype=np.uint16), (len(text), 1))
+            order = np.tile(np.arange(slots, dtype=np.uint8 if slots <= 256 else np.uint16), (len(text), 1))
             order[np.arange(len(text)), pick] = 0
         else:
             order = order[going]

@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts as numpy arrays.
 
 Spark hands each task its texts as Arrow record batches.  These helpers work on the
-UTF-8 bytes of a batch at once, in pieces of about a megabyte, so memory stays bounded
+UTF-8 bytes of a batch at once, in pieces of about half a megabyte, so memory stays bounded
 and no Python object is made for a word.  Words are runs of anything but ASCII white
 space, with A-Z lower-cased.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
