@@ -15,8 +15,8 @@ def parse_loose_date(c: Column | str) -> Column:
     """The date of raw text ``c``, or null when it does not conform (or is null)."""
     c = F.col(c) if isinstance(c, str) else c
     s = F.regexp_replace(c, " ", "")
-    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), s.try_cast("date"))
-             .when(s.rlike(r"^[0-9]{4}$"), F.concat(s, F.lit("-01-01")).try_cast("date")))
+    return (F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), s.try_cast("date"))
+             .when(s.rlike(r"^[0-9]{4}\z"), F.concat(s, F.lit("-01-01")).try_cast("date")))
 
 
 def bad_date(c: Column | str) -> Column:

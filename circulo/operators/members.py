@@ -76,7 +76,8 @@ def application_reasons(members: DataFrame, applications: DataFrame) -> DataFram
         F.when(F.col("_etaken"), F.lit("email_taken")),
     ]
     # The judged batch feeds the in-batch duplicate test and the result.
-    apps = materialize(apps.withColumn("_base", _reasons(*row_rules)))
+    # It is stored without the passwords, which no later rule needs.
+    apps = materialize(apps.withColumn("_base", _reasons(*row_rules)).drop("password"))
     passing = apps.where(F.size("_base") == 0)
     first_user = passing.where(F.col("_fu").isNotNull()).groupBy("_fu").agg(F.min("application_id").alias("_first_u"))
     first_email = passing.where(F.col("_fe").isNotNull()).groupBy("_fe").agg(F.min("application_id").alias("_first_e"))
@@ -117,19 +118,19 @@ def register_members(members: DataFrame, applications: DataFrame, nonce: str | N
     ``rejected`` keeps every application column except the password.
     """
     nonce = nonce or new_run_nonce()
-    judged = application_reasons(members, applications)
+    salt = derived_guid(nonce, F.col("application_id"))
+    hashed = applications.withColumn("salt", salt).withColumn("password_hash", password_hash(F.col("password"), salt))
+    judged = application_reasons(members, hashed)
     accepted = judged.where(F.size("reasons") == 0).drop("reasons")
     start = members.select(F.max("member_id")).scalar()
     numbered = assign_dense_ids(accepted, "application_id", "member_id", start)
-    salted = numbered.withColumn("salt", derived_guid(nonce, F.col("application_id")))
-    new_rows = salted.select(
-        "application_id", "member_id", "username",
-        password_hash(F.col("password"), F.col("salt")).alias("password_hash"), "salt",
+    new_rows = numbered.select(
+        "application_id", "member_id", "username", "password_hash", "salt",
         "first_name", "middle_name", "last_name", "address_1", "address_2", "city", "postcode",
         parse_loose_date("dob").alias("dob"), "email", "telephone",
         parse_loose_date("date_joined").alias("date_joined"),
         parse_loose_date("date_left").alias("date_left"))
-    rejected = judged.where(F.size("reasons") > 0).drop("password")
+    rejected = judged.where(F.size("reasons") > 0).drop("salt", "password_hash")
     return new_rows, rejected
 
 
@@ -235,21 +236,19 @@ def update_member_details(members: DataFrame, patches: DataFrame):
     keeps its stored value; nothing is ever set to null.  A new password is
     hashed with the member's stored salt, which never changes.
     """
-    judged = materialize(patch_row_reasons(members, patches))
+    hashed = patch_row_reasons(members, patches).withColumn("password_hash", password_hash(F.col("password"), F.col("_salt")))
+    judged = materialize(hashed.drop("password", "_salt"))
+    fields = [f if f != "password" else "password_hash" for f in PATCH_FIELDS]
     candidates = judged.where(F.size("reasons") == 0)
     accepted_ids, clashed = resolve_patch_clashes(candidates)
     accepted = candidates.join(accepted_ids.select("patch_id"), "patch_id", "left_semi")
     latest = accepted.groupBy("member_id").agg(*[
         F.max(F.when(F.col(f).isNotNull(), F.struct("patch_id", f)))[f].alias(f"_new_{f}")
-        for f in PATCH_FIELDS])
+        for f in fields])
     m = members.join(latest, "member_id", "left")
     out = []
     for c in MEMBER_COLUMNS:
-        if c == "password_hash":
-            out.append(F.when(F.col("_new_password").isNotNull(),
-                              password_hash(F.col("_new_password"), F.col("salt")))
-                        .otherwise(F.col("password_hash")).alias(c))
-        elif c in PATCH_FIELDS:
+        if c in fields:
             out.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
@@ -257,7 +256,7 @@ def update_member_details(members: DataFrame, patches: DataFrame):
     clash_rows = judged.join(clashed.select("patch_id"), "patch_id", "left_semi").withColumn(
         "reasons", F.array(F.lit("duplicate_in_batch")))
     rejected = (judged.where(F.size("reasons") > 0).unionByName(clash_rows)
-                      .drop("password", "_fu", "_fe", "_salt"))
+                      .drop("password_hash", "_fu", "_fe"))
     return next_members, rejected
 
 

@@ -25,7 +25,7 @@ VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 
 KNOWN_STATUSES = ["available", "on loan", "overdue", "lost/removed"]
 
-GUID_PATTERN = r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}$"
+GUID_PATTERN = r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}\z"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -182,7 +182,7 @@ def violation_counts(violations: DataFrame) -> DataFrame:
 
 def status_consistency_audit(catalogue: DataFrame, loans: DataFrame) -> DataFrame:
     """Catalogue rows whose status disagrees with the open loans or the known statuses."""
-    lent_out = distinct_loans(loans, open_loan(), ["loan_id", "item_id"]).select("item_id").distinct()
+    lent_out = loans.where(open_loan()).select("item_id").distinct()
     marked = lent_out.withColumn("_open", F.lit(True))
     c = (catalogue.select("item_id", "current_status", "date_lost_or_removed")
                   .join(marked, "item_id", "left")

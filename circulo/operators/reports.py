@@ -51,10 +51,9 @@ def loans_due(loans: DataFrame, catalogue: DataFrame, as_of="2025-01-01", days:
     No lower bound, no return-date test; loans without a due date drop out.
     """
     limit = F.date_add(as_date(as_of), int(days))
-    due = distinct_loans(loans, F.col("loan_due_date") <= limit,
-                         ["loan_id", "item_id", "loan_due_date"])
     items = overdue_items(catalogue, ["item_id", "item_title"])
-    return due.join(items, "item_id").select("loan_id", "item_id", "item_title", "loan_due_date")
+    due = loans.where(F.col("loan_due_date") <= limit).join(items, "item_id")
+    return distinct_loans(due, columns=["loan_id", "item_id", "item_title", "loan_due_date"])
 
 
 def _fines_of_known_members(members: DataFrame, fines: DataFrame, contact_columns: list[str]) -> DataFrame:
@@ -89,8 +88,8 @@ def items_overdue(members: DataFrame, catalogue: DataFrame, loans: DataFrame,
                   fines: DataFrame) -> DataFrame:
     """Items marked Overdue with each loan's borrower contact details and each of their fines."""
     items = overdue_items(catalogue, ["item_id", "item_title"])
-    l = distinct_loans(loans, F.col("member_id").isNotNull(), ["loan_id", "member_id", "item_id"])
-    lent = l.join(items, "item_id")
+    lent = distinct_loans(loans.join(items, "item_id"), F.col("member_id").isNotNull(),
+                          ["loan_id", "member_id", "item_title"])
     owed = _fines_of_known_members(members, fines, ["first_name", "last_name", "email", "telephone"])
     return (salted_join(lent, owed, "member_id", hot_from=loans)
                 .select("item_title", "total_overdue_fine", "fines_outstanding", "member_id",
@@ -152,11 +151,11 @@ def distinct_borrowers(loans: DataFrame) -> DataFrame:
 
 def departed_members_with_open_loans(members: DataFrame, loans: DataFrame) -> DataFrame:
     """Leavers still holding unreturned loans, with their count and oldest loan date."""
-    open_ = distinct_loans(loans, open_loan() & F.col("member_id").isNotNull(),
+    leavers = members.where(F.col("date_left").isNotNull()).select("member_id", "date_left")
+    open_ = distinct_loans(loans.join(leavers, "member_id", "left_semi"), open_loan(),
                            ["loan_id", "member_id", "loan_date"])
     per_member = open_.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("open_loans"), F.min("loan_date").alias("oldest_open_loan_date"))
-    leavers = members.where(F.col("date_left").isNotNull()).select("member_id", "date_left")
     return leavers.join(per_member, "member_id").select(
         "member_id", "date_left", "open_loans", "oldest_open_loan_date")
 
@@ -204,7 +203,7 @@ def lost_items_report(catalogue: DataFrame, loans: DataFrame) -> DataFrame:
     """Items recorded as lost or removed, with their number of open loans."""
     lost = catalogue.where(fold("current_status") == LOST).select(
         "item_id", "item_title", "date_lost_or_removed")
-    open_ = (distinct_loans(loans, open_loan(), ["loan_id", "item_id"])
+    open_ = (distinct_loans(loans.join(lost, "item_id", "left_semi"), open_loan(), ["loan_id", "item_id"])
              .groupBy("item_id").agg(F.count(F.lit(1)).alias("n")))
     return (lost.join(open_, "item_id", "left")
                 .select("item_id", "item_title", "date_lost_or_removed",

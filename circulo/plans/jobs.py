@@ -19,9 +19,9 @@ from circulo.operators import acquisitions as acq
 from circulo.operators import approx, members, quality, reports, returns, risk, summaries
 from circulo.plans import sql as sqlreg
 from circulo.sources import snapshot as snap
-from circulo.sources.outputs import ensure_checkpoint_dir, new_output_dir, publish, write_table
+from circulo.sources.outputs import ensure_checkpoint_dir, is_folder, new_output_dir, publish, write_table
 from circulo.sources.schemas import CATALOGUE, LOANS, MEMBERS
-from circulo.sources.tables import Library, read_table
+from circulo.sources.tables import Library, read_table, table_path
 from circulo.streaming import returns as streams
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -446,8 +446,10 @@ SCAN_FILES_PER_TRIGGER = 64
 
 
 def _scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_scan_stream(spark, data_dir.rstrip("/"), "loan_returns.parquet",
-                                    max_files_per_trigger=SCAN_FILES_PER_TRIGGER)
+    """The table is one file of the data folder, or a folder of part files."""
+    table = table_path(data_dir, "loan_returns")
+    source, names = (table, "*.parquet") if is_folder(spark, table) else (data_dir.rstrip("/"), "loan_returns.parquet")
+    return streams.read_scan_stream(spark, source, names, max_files_per_trigger=SCAN_FILES_PER_TRIGGER)
 
 
 def stream_book_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,14 +24,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when none is set.
 
     A cluster names shared storage in ``spark.checkpoint.dir``; that setting is
-    always used when present.  A session without it (a local test run) gets a
-    fresh local folder so that ``checkpoint()`` and job outputs still work.
+    always used when present.  A local session without it gets a fresh local
+    folder so that ``checkpoint()`` and job outputs still work; on a cluster,
+    where each machine would write to its own disk, that is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="circulo-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
@@ -69,6 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file; fails if it exists, so a marker is never replaced."""
     fs, jpath = _fs(spark, path)

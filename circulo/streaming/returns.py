@@ -51,7 +51,14 @@ def releasable_loans(loans: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Loan ids whose item is a book currently On Loan or Overdue, with that item id."""
     books = catalogue.where((fold("item_type") == "book")
                             & fold("current_status").isin("on loan", "overdue")).select("item_id")
-    return loans.select("loan_id", "item_id").dropDuplicates(["loan_id"]).join(books, "item_id")
+    return loans.select("loan_id", "item_id").join(books, "item_id").dropDuplicates(["loan_id"])
+
+
+def _pinned(spark: SparkSession, folder: str) -> str | None:
+    """The finished copy of the releasable loans that the stream started with, if there is one."""
+    root = f"{folder}/releasable"
+    done = [f for f in list_files(spark, root) if f.endswith("/_SUCCESS")] if path_exists(spark, root) else []
+    return min(done).rpartition("/")[0] if done else None
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -62,15 +69,16 @@ def _run(query_builder, checkpoint: str) -> None:
 def stream_book_releases(spark: SparkSession, scans: DataFrame, loans: DataFrame,
                          catalogue: DataFrame, folder: str) -> DataFrame:
     """Run the release stream into ``folder`` until the source is drained; return all events."""
-    pinned = f"{folder}/releasable"
-    if not path_exists(spark, f"{pinned}/_SUCCESS"):
+    pinned = _pinned(spark, folder)
+    if pinned is None:
+        # An attempt that stopped midway leaves a folder without _SUCCESS; the next takes a new one.
+        pinned = f"{folder}/releasable/{uuid.uuid4().hex}"
         write_table(releasable_loans(loans, catalogue), pinned)
     releasable = spark.read.parquet(pinned)
     batch = (scans.where(F.col("loan_id").isNotNull() & F.col("loan_return_date").isNotNull())
                   .select("return_seq", "received_at", "loan_id"))
-    # Each micro-batch (bounded by the source's maxFilesPerTrigger) is the
-    # broadcast side; the large pinned table is scanned without a shuffle.
-    events = (F.broadcast(batch).join(releasable, "loan_id")
+    # Spark broadcasts a micro-batch only if it is small enough.
+    events = (batch.join(releasable, "loan_id")
                    .select("return_seq", "received_at", "loan_id", "item_id",
                            F.lit("Available").alias("current_status")))
     _run(events.writeStream.format("parquet").option("path", f"{folder}/events"),
