@@ -88,7 +88,8 @@ def mix(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("words", "draw", "source_size", "target", "copies")
     measured = stored(sizes(docs).select("source", "draw", "words"), "sizes")
-    plan = thresholds(measured).withColumnRenamed("source", "mix_source")
+    # Stored, the table of sources has a known size, and Spark sends it to the documents if it is small.
+    plan = stored(thresholds(measured), "mix").withColumnRenamed("source", "mix_source")
     return (sizes(docs).join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
             .withColumn("copies", F.col("whole") + ((F.col("draw") < F.col("below")) | (F.col("draw") == F.col("filler"))).cast("long"))
             .drop("mix_source", "whole", "below", "filler", "draw"))

@@ -18,6 +18,9 @@ RULES = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
 }
+#: Parts of names that any code and address may have, whatever the corpus is about.
+COMMON_PARTS = """example com org net name value index mail www http some ordinary function user file data list get set
+    test config default service client server request response message string number table column path time date type"""
 RUN = 16
 _token = re.compile(r"[A-Za-z0-9+/_=.-]{%d,}" % RUN)
 #: Every rule and every token needs one of these; texts without them are not searched further.
@@ -172,7 +175,7 @@ def train(docs: DataFrame, sample: int = 20_000) -> SecretModel:
     word = docs.select(F.explode(F.expr(r"regexp_extract_all(text, '[A-Za-z]{3,}', 0)")).alias("word"))
     words = (word.where(F.pmod(F.xxhash64("word"), F.lit(64)) == 0).distinct()
              .orderBy(F.xxhash64("word"), "word").limit(sample).collect())
-    names = [r.word for r in words] + ["example", "com", "org", "net", "name", "value", "index", "mail", "www", "http"]
+    names = [r.word for r in words] + COMMON_PARTS.split()
     return SecretModel(random_strings(4000), identifiers(names, 8000))
 
 
