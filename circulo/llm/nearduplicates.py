@@ -17,6 +17,10 @@ SHINGLE_WORDS = 5
 #: Two documents at similarity 0.75 share one of 36 bands of 5 values with probability 0.99994.
 BANDS, ROWS = 36, 5
 SIMILAR = (75, 100)
+#: Signatures of documents at 0.75 agree in less than this share of their values once in ten million pairs.
+LIKELY = 0.58
+#: Nodes of a bucket that are compared at a time in one task.
+BLOCK = 256
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, marks binary, bands array<long>"
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -87,10 +91,22 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree in at least 0.58 of their values: five standard errors below 0.75."""
+    """Pairs whose signatures agree well enough: the limit is five standard errors below 0.75."""
     for batch in batches:
         x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for i in (2, 3))
-        yield batch.filter(pa.array((x == y).mean(1) >= 0.58)).select(["a", "b"])
+        yield batch.filter(pa.array((x == y).mean(1) >= LIKELY)).select(["a", "b"])
+
+
+def _likely_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs between two blocks of nodes, without those that are in one component already."""
+    for batch in batches:
+        for blocks in zip(batch.column(0), batch.column(1)):
+            (x, of_x, marks_x), (y, of_y, marks_y) = (
+                (b.values.field("node").to_numpy(), b.values.field("component").to_numpy(),
+                 np.frombuffer(b"".join(b.values.field("marks").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)) for b in blocks)
+            agree = np.stack([np.count_nonzero(marks_x == one, axis=1) for one in marks_y], 1)
+            i, j = np.nonzero((agree >= LIKELY * BANDS * ROWS) & (of_x[:, None] != of_y))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x[i], y[j])), pa.array(np.maximum(x[i], y[j]))], ["a", "b"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +145,35 @@ def candidates(buckets: DataFrame, hubs: int) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
+def remaining(buckets: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """Likely pairs (a, b) that share a bucket but no component.
+
+    Of two such nodes at least one is outside the bucket's largest component.  Those outside
+    are compared with the whole bucket, in blocks of bounded size, so that only likely pairs
+    become rows.
+    """
+    placed = buckets.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    largest = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                    F.sum("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0"))
+    rows = stored(placed.join(largest, "bucket").join(marks, "node"), "remaining")
+
+    def blocks(part: DataFrame, size: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK))
+        return part.groupBy("bucket", block.alias("block")).agg(F.collect_list(F.struct("node", "component", "marks")).alias(size))
+
+    return (blocks(rows, "inside").join(blocks(rows.where("component <> largest"), "outside"), "bucket")
+            .select("inside", "outside").mapInArrow(_likely_across, "a long, b long").distinct())
+
+
+def confirmed_links(docs: DataFrame, likely: DataFrame) -> DataFrame:
+    """The pairs of ``likely`` that are similar enough by the full sets of their documents."""
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+    sets = stored(rows_of(docs, "doc_id", wanted).mapInArrow(_sets, "id long, shingles binary"), "sets")
+    return (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -137,6 +182,8 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
     least 0.75 (Jaccard), which is confirmed on the full sets; ``component_id`` is the
     smallest doc_id that links lead to, and the document with that id is ``kept``.
 
+    Every node is first compared with the ``hubs`` most central ones of its buckets, which joins
+    most groups, then with all others of its buckets that are still in another component.
     Texts with equal sets are one node however many there are, so copies make no pairs.  A
     null or blank text has no shingles and is linked with nothing.  A row without doc_id is
     its own, kept, with a null component, unless its set is that of a document with an id.
@@ -158,13 +205,14 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
              .join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b"))
     likely = stored(pairs.select("a", "b", "marks_a", "marks_b").mapInArrow(_likely, "a long, b long"), "likely")
 
-    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
-    sets = stored(rows_of(docs, "doc_id", wanted).mapInArrow(_sets, "id long, shingles binary"), "sets")
-    links = (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-             .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
     several = (members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                .where("a < b").select("a", "b"))
-    groups = components(links.unionByName(several))
+    groups = components(confirmed_links(docs, likely).unionByName(several))
+
+    # Most copies have met a hub; what still shares a large bucket across components is compared in full.
+    rest = stored(remaining(buckets.where(F.col("size") > hubs + 1), groups, marks), "rest")
+    if not rest.isEmpty():
+        groups = components(groups.toDF("a", "b").unionByName(confirmed_links(docs, rest)))
 
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (sketches.select("doc_id", "n_shingles", *same).join(named, same, "left")
