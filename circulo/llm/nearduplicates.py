@@ -19,8 +19,8 @@ BANDS, ROWS = 36, 5
 SIMILAR = (75, 100)
 #: Signatures of documents at 0.75 agree in less than this share of their values once in ten million pairs.
 LIKELY = 0.58
-#: Nodes of a bucket that are compared at a time in one task.
-BLOCK = 256
+#: Blocks that a large bucket is compared in hold about so many shingles, a document counting as 100 more.
+BLOCK_SHINGLES = 1 << 16
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, marks binary, bands array<long>"
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -97,18 +97,6 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array((x == y).mean(1) >= LIKELY)).select(["a", "b"])
 
 
-def _likely_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between two blocks of nodes, without those that are in one component already."""
-    for batch in batches:
-        for blocks in zip(batch.column(0), batch.column(1)):
-            (x, of_x, marks_x), (y, of_y, marks_y) = (
-                (b.values.field("node").to_numpy(), b.values.field("component").to_numpy(),
-                 np.frombuffer(b"".join(b.values.field("marks").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)) for b in blocks)
-            agree = np.stack([np.count_nonzero(marks_x == one, axis=1) for one in marks_y], 1)
-            i, j = np.nonzero((agree >= LIKELY * BANDS * ROWS) & (of_x[:, None] != of_y))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x[i], y[j])), pa.array(np.maximum(x[i], y[j]))], ["a", "b"])
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in ta.pieces(batch.column(1)):
@@ -118,19 +106,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first, piece.count), pa.array(rows, pa.binary())], ["id", "set"])
 
 
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets, as arrays of distinct hashes, overlap enough."""
+    part, whole = SIMILAR
+    both = np.sort(np.concatenate([x, y]))
+    common = int((both[1:] == both[:-1]).sum())
+    return whole * common >= part * (len(both) - common)
+
+
 def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b, set, set) whose sets of shingles are similar enough."""
-    part, whole = SIMILAR
     for batch in batches:
-        sure = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.sort(np.concatenate([x, y]))
-            common = int((both[1:] == both[:-1]).sum())
-            sure.append(whole * common >= part * (len(both) - common))
+        sure = [similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair)) for pair in zip(batch.column(2), batch.column(3))]
         yield batch.filter(pa.array(sure, pa.bool_())).select(["a", "b"])
 
 
+def _block(nodes: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, components, signatures and sets of a block of nodes."""
+    node, component, marks, shingles = nodes.values.flatten()
+    return (node.to_numpy(), component.to_numpy(), np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS),
+            [np.frombuffer(v, np.uint64) for v in shingles.to_pylist()])
+
+
+def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of a band's bucket, without those inside a component.
+
+    A pair that shares several buckets is compared in that of its first common band.
+    """
+    for batch in batches:
+        links = []
+        for band, inside, outside in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            x, of_x, marks_x, sets_x = _block(inside)
+            for y, of_y, mark, set_y in zip(*_block(outside)):
+                same = marks_x == mark
+                near = np.flatnonzero((np.count_nonzero(same, axis=1) >= LIKELY * BANDS * ROWS) & (of_x != of_y))
+                first = same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1)
+                links += [(x[i], y) for i in near[first == band] if similar(sets_x[i], set_y)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def candidates(buckets: DataFrame, hubs: int) -> DataFrame:
     """Pairs (a, b) of nodes that share a bucket, each node with the ``hubs`` most central ones.
 
@@ -145,33 +160,34 @@ def candidates(buckets: DataFrame, hubs: int) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
-def remaining(buckets: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) that share a bucket but no component.
+def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full sets (id, shingles) of the documents in the one column of ``wanted``."""
+    return stored(rows_of(docs, "doc_id", stored(wanted.distinct(), "wanted")).mapInArrow(_sets, "id long, shingles binary"), "sets")
+
+
+def remaining(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes that share a bucket but no component.
 
     Of two such nodes at least one is outside the bucket's largest component.  Those outside
-    are compared with the whole bucket, in blocks of bounded size, so that only likely pairs
-    become rows.
+    are compared with the whole bucket, in blocks of bounded size, so that only links become
+    rows.
     """
-    placed = buckets.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    largest = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+    placed = (buckets.join(groups, "node", "left").join(nodes.select("node", (F.col("n_shingles") + 100).alias("weight")), "node")
+              .select("bucket", "band", "node", "weight", F.coalesce("component", "node").alias("component")))
+    largest = (placed.groupBy("bucket", "component").agg(F.sum("weight").alias("n")).groupBy("bucket")
                .agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                     F.sum("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0"))
-    rows = stored(placed.join(largest, "bucket").join(marks, "node"), "remaining")
+    rows = stored(placed.join(largest, "bucket"), "remaining")
+    sets = sets_of(docs, rows.select("node")).toDF("node", "shingles").dropDuplicates(["node"])
+    full = rows.join(nodes.select("node", "marks").join(sets, "node"), "node")
 
     def blocks(part: DataFrame, size: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK))
-        return part.groupBy("bucket", block.alias("block")).agg(F.collect_list(F.struct("node", "component", "marks")).alias(size))
-
-    return (blocks(rows, "inside").join(blocks(rows.where("component <> largest"), "outside"), "bucket")
-            .select("inside", "outside").mapInArrow(_likely_across, "a long, b long").distinct())
-
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK_SHINGLES))
+        return (part.groupBy("bucket", "band", block.alias("block"))
+                .agg(F.collect_list(F.struct("node", "component", "marks", "shingles")).alias(size)))
 
-def confirmed_links(docs: DataFrame, likely: DataFrame) -> DataFrame:
-    """The pairs of ``likely`` that are similar enough by the full sets of their documents."""
-    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
-    sets = stored(rows_of(docs, "doc_id", wanted).mapInArrow(_sets, "id long, shingles binary"), "sets")
-    return (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
+    return (blocks(full, "inside").join(blocks(full.where("component <> largest"), "outside"), ["bucket", "band"])
+            .select("band", "inside", "outside").mapInArrow(_links_across, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
@@ -195,9 +211,9 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy(same).agg(F.min("doc_id").alias("node")), "classes")
     members = usable.join(classes, same)
-    nodes = stored(members.where("doc_id = node").select("node", "marks", "bands").dropDuplicates(["node"]), "nodes")
+    nodes = stored(members.where("doc_id = node").select("node", "n_shingles", "marks", "bands").dropDuplicates(["node"]), "nodes")
 
-    cells = nodes.select("node", F.explode("bands").alias("bucket"))
+    cells = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = cells.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = stored(cells.join(shared, "bucket"), "buckets")
     marks = nodes.select("node", "marks")
@@ -205,14 +221,17 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
              .join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b"))
     likely = stored(pairs.select("a", "b", "marks_a", "marks_b").mapInArrow(_likely, "a long, b long"), "likely")
 
+    sets = sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("node")))
+    links = (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+             .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
     several = (members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                .where("a < b").select("a", "b"))
-    groups = components(confirmed_links(docs, likely).unionByName(several))
+    groups = components(links.unionByName(several))
 
     # Most copies have met a hub; what still shares a large bucket across components is compared in full.
-    rest = stored(remaining(buckets.where(F.col("size") > hubs + 1), groups, marks), "rest")
+    rest = stored(remaining(buckets.where(F.col("size") > hubs + 1), groups, nodes, docs), "rest")
     if not rest.isEmpty():
-        groups = components(groups.toDF("a", "b").unionByName(confirmed_links(docs, rest)))
+        groups = components(groups.toDF("a", "b").unionByName(rest))
 
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (sketches.select("doc_id", "n_shingles", *same).join(named, same, "left")
