@@ -4,12 +4,13 @@ Training rows are closed loans with a due date, labelled late when returned
 after the due date.  Features per loan: the loan period granted and
 whether the due date precedes the loan date, the loan year and month, the
 borrower's age and membership tenure at the loan date, the folded item
-type, and smoothed late-return rates of the borrower and of the item over
-closed loans.  For training rows the rates leave the
-row's own outcome out, so the label never leaks into its features.  Open
-loans are scored with the fitted model; a loan without a due date can never
-be late and scores 0.  Training and scoring are Spark ML jobs, distributed
-like the rest of the plan.
+type, and smoothed late-return rates of the borrower and of the item.
+The model is trained on the later half of the loans, with rates from loans
+returned before that half began, so no loan's own outcome shapes its rates.
+Open loans are scored with the fitted model and rates over all closed loans.
+An open loan already past due is late for certain and scores 1; one without a
+due date can never be late and scores 0.  Training and scoring are Spark ML
+jobs, distributed like the rest of the plan.
 """
 
 from __future__ import annotations
@@ -40,23 +41,19 @@ def _rates(history: DataFrame, key: str, prefix: str) -> DataFrame:
         F.sum("label").alias(f"{prefix}_late"))
 
 
-def _smoothed(prefix: str, prior, own_label=None):
+def _smoothed(prefix: str, prior):
     n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0.0))
     late = F.coalesce(F.col(f"{prefix}_late"), F.lit(0.0))
-    if own_label is not None:
-        n, late = n - 1, late - own_label
     return (late + F.lit(PRIOR_WEIGHT) * prior) / (n + F.lit(PRIOR_WEIGHT))
 
 
-def loan_features(rows: DataFrame, history: DataFrame, members: DataFrame, catalogue: DataFrame,
-                  leave_one_out: bool) -> DataFrame:
+def loan_features(rows: DataFrame, history: DataFrame, members: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Feature columns for loans ``rows`` using outcome rates from ``history``."""
-    prior = history.select(F.avg("label")).scalar()
+    prior = history.select(F.coalesce(F.avg("label"), F.lit(0.0))).scalar()
     people = members.select("member_id", "dob", "date_joined")
     f = (with_item_type(rows, catalogue).join(people, "member_id", "left")
          .join(_rates(history, "member_id", "m"), "member_id", "left")
          .join(_rates(history, "item_id", "i"), "item_id", "left"))
-    own = F.col("label") if leave_one_out else None
     return f.select(
         "*",
         F.coalesce(F.datediff("loan_due_date", "loan_date"), F.lit(0)).cast("double").alias("loan_days"),
@@ -65,8 +62,8 @@ def loan_features(rows: DataFrame, history: DataFrame, members: DataFrame, catal
         F.coalesce(F.datediff("loan_date", "dob") / 365.25, F.lit(0.0)).alias("borrower_age"),
         F.coalesce(F.datediff("loan_date", "date_joined") / 365.25, F.lit(0.0)).alias("tenure_years"),
         F.month("loan_date").cast("double").alias("loan_month"),
-        F.coalesce(_smoothed("m", prior, own), prior).alias("member_late_rate"),
-        F.coalesce(_smoothed("i", prior, own), prior).alias("item_late_rate"),
+        F.coalesce(_smoothed("m", prior), prior).alias("member_late_rate"),
+        F.coalesce(_smoothed("i", prior), prior).alias("item_late_rate"),
         F.coalesce(F.col("item_type"), F.lit("(unknown)")).alias("item_kind"),
     )
 
@@ -80,22 +77,27 @@ def late_return_stages() -> Pipeline:
     ])
 
 
-def fit_late_return_model(history: DataFrame, members: DataFrame, catalogue: DataFrame) -> PipelineModel:
-    train = loan_features(history, history, members, catalogue, leave_one_out=True)
-    return late_return_stages().fit(train)
+def fit_late_return_model(history: DataFrame, members: DataFrame, catalogue: DataFrame,
+                          max_rows: int = 5_000_000) -> PipelineModel:
+    """Fit on the later half of ``history``, or on a sample of about ``max_rows`` of its loans."""
+    cutoff = history.select(F.percentile_approx("loan_date", 0.5)).first()[0]
+    later = history.where(F.col("loan_date") >= F.lit(cutoff))
+    sample = later.sample(min(1.0, max_rows / max(later.count(), 1)), seed=1)
+    known = history.where(F.col("loan_return_date") < F.lit(cutoff))
+    return late_return_stages().fit(loan_features(sample, known, members, catalogue).checkpoint())
 
 
 def score_loans(model: PipelineModel, rows: DataFrame, history: DataFrame, members: DataFrame,
                 catalogue: DataFrame) -> DataFrame:
     """``rows`` with ``late_probability`` from ``model``."""
-    feats = loan_features(rows, history, members, catalogue, leave_one_out=False)
+    feats = loan_features(rows, history, members, catalogue)
     scored = model.transform(feats)
     return scored.withColumn("late_probability", vector_to_array("probability")[1])
 
 
 def late_return_risk(loans: DataFrame, members: DataFrame, catalogue: DataFrame,
-                     model_dir: str) -> DataFrame:
-    """Every open loan with the model's probability that it is returned late.
+                     as_of, model_dir: str) -> DataFrame:
+    """Every open loan with the probability, as of a date, that it is returned late.
 
     The fitted pipeline is saved to ``model_dir`` and scoring uses the saved
     model, which is the artifact a scheduled scoring job would reuse.
@@ -104,8 +106,9 @@ def late_return_risk(loans: DataFrame, members: DataFrame, catalogue: DataFrame,
     fit_late_return_model(history, members, catalogue).write().save(model_dir)
     model = PipelineModel.load(model_dir)
     open_ = distinct_loans(loans, F.col("loan_return_date").isNull())
-    with_due = open_.where(F.col("loan_due_date").isNotNull())
-    scored = score_loans(model, with_due, history, members, catalogue)
-    no_due = open_.where(F.col("loan_due_date").isNull()).withColumn("late_probability", F.lit(0.0))
+    today = F.lit(as_of).cast("date")
+    scored = score_loans(model, open_.where(F.col("loan_due_date") >= today), history, members, catalogue)
+    certain = (open_.where(F.col("loan_due_date").isNull() | (F.col("loan_due_date") < today))
+               .withColumn("late_probability", F.col("loan_due_date").isNotNull().cast("double")))
     cols = ["loan_id", "member_id", "item_id", "loan_date", "loan_due_date", "late_probability"]
-    return scored.select(*cols).unionByName(no_due.select(*cols))
+    return scored.select(*cols).unionByName(certain.select(*cols))

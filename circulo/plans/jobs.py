@@ -218,11 +218,11 @@ def approx_top_borrowed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_borrowed_items(_t(spark, data_dir, "loans"))
 
 
-def late_return_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_return_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Open loans scored with a model of late returns trained on closed loans."""
     out = out_dir or new_output_dir(spark, "late_return_risk")
     return risk.late_return_risk(_t(spark, data_dir, "loans"), _t(spark, data_dir, "members"),
-                                 _t(spark, data_dir, "catalogue"), f"{out}/model")
+                                 _t(spark, data_dir, "catalogue"), as_of, f"{out}/model")
 
 
 # ---------------------------------------------------------------- data quality

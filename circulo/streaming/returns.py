@@ -7,9 +7,7 @@ resumes where it left off.
 * ``stream_book_releases`` is stateless: each scan that frees a book becomes
   an ``Available`` event, joined against the releasable loans as they stood
   when the stream first started (that table is written once, next to the
-  checkpoint, and reused on restart).  Micro-batches are bounded by the
-  source's ``maxFilesPerTrigger`` and are the broadcast side of the join, so
-  the large static table is never shuffled per micro-batch.  Events go to a Parquet folder sink,
+  checkpoint, and reused on restart).  Events go to a Parquet folder sink,
   which with its checkpoint writes each micro-batch exactly once.
 * ``stream_daily_returns`` keeps two running counts per scan day, of
   distinct scan ids and of distinct items, each a streaming deduplication
@@ -20,8 +18,8 @@ resumes where it left off.
   loans merged with the log, where the highest ``return_seq`` per loan wins,
   so arrival order, lateness and a replayed micro-batch make no difference.
 
-Change logs are compacted into generations once enough micro-batch folders
-accumulate, so reads stay proportional to the keys, not to the history.
+Each run ends by compacting its change logs into a new generation, so reads
+stay proportional to the keys, not to the history.
 """
 
 from __future__ import annotations
@@ -34,7 +32,7 @@ from pyspark.sql import functions as F
 from circulo.functions.text import fold
 from circulo.operators.loans import LOAN_COLUMNS
 from circulo.operators.returns import winning_scans
-from circulo.sources.outputs import list_files, path_exists, write_table
+from circulo.sources.outputs import list_files, path_exists, publish, write_table
 from circulo.sources.schemas import LOAN_RETURNS
 
 
@@ -98,10 +96,6 @@ def _append_log(log_dir: str):
     return write
 
 
-# Compact a change log once this many micro-batch folders follow its latest generation.
-COMPACT_AFTER_BATCHES = 64
-
-
 def _folders(spark: SparkSession, log_dir: str) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
     """The newest complete compacted generation and the micro-batch folders after it.
 
@@ -131,16 +125,15 @@ def _read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def compact_log(spark: SparkSession, log_dir: str, keys: list[str], order: list[str], schema,
-                min_batches: int = COMPACT_AFTER_BATCHES) -> bool:
-    """Write a new generation holding the latest row per ``keys`` (by ``order``) if enough
-    micro-batches have accumulated.  Returns whether a generation was written.
+def compact_log(spark: SparkSession, log_dir: str, keys: list[str], order: list[str], schema) -> bool:
+    """Write a new generation holding the latest row per ``keys`` (by ``order``) if there are
+    micro-batches after the last one.  Returns whether a generation was written.
 
     Earlier folders are left in place; readers stop reading them once the
     new generation's ``_SUCCESS`` marker exists.
     """
     _, batches = _folders(spark, log_dir)
-    if len(batches) < min_batches:
+    if not batches:
         return False
     last = batches[-1][0]
     rows = _read_log(spark, log_dir, schema).where(F.col("batch_id") <= last)
@@ -196,7 +189,10 @@ CHANGE_SCHEMA = "loan_id bigint, _seq bigint, _new_return date, batch_id bigint"
 
 def stream_loan_returns(spark: SparkSession, scans: DataFrame, loans: DataFrame,
                         folder: str) -> DataFrame:
-    """Run the loan upsert stream into ``folder``; return the merged loans table."""
+    """Run the loan upsert stream into ``folder``; write, publish and return the merged loans table.
+
+    Every run publishes its table in a new subfolder of ``folder/merged``.
+    """
     winners = scans.where(F.col("loan_id").isNotNull() & F.col("loan_return_date").isNotNull()) \
         .select("loan_id", "return_seq", "loan_return_date")
 
@@ -206,7 +202,11 @@ def stream_loan_returns(spark: SparkSession, scans: DataFrame, loans: DataFrame,
 
     _run(winners.writeStream.foreachBatch(merge), f"{folder}/_checkpoint")
     compact_log(spark, f"{folder}/changes", ["loan_id"], ["_seq"], CHANGE_SCHEMA)
-    return merged_loans(spark, loans, f"{folder}/changes")
+    merged = merged_loans(spark, loans, f"{folder}/changes")
+    run = f"{folder}/merged/{uuid.uuid4().hex}"
+    write_table(merged, f"{run}/loans")
+    publish(spark, run, {"loans": f"{run}/loans"})
+    return spark.read.schema(merged.schema).parquet(f"{run}/loans")
 
 
 def merged_loans(spark: SparkSession, loans: DataFrame, log_dir: str) -> DataFrame:

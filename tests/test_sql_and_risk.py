@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from circulo.operators import reports, risk
 from circulo.plans import jobs
 from circulo.plans.sql import register_library
+from tests.builders import catalogue_df, loan, loans_df, members_df
+from tests.builders import item as item_row
+from tests.builders import member as member_row
 
 
 def test_sql_functions_and_views(spark, small_dir):
@@ -41,6 +44,25 @@ def test_late_return_model_beats_chance_on_held_out_loans(spark, mid_dir, scratc
     assert auc > 0.51, auc
 
 
+def test_worse_records_score_higher(spark, scratch):
+    # Members and items 0 to 9 are late in i + 1 of 12 cases, in turn with punctual returns.
+    day = dt.date(2022, 1, 1)
+    rows = []
+    for n in range(3600):
+        member, item, start = n % 10, n // 10 % 10, day + dt.timedelta(n // 5)
+        late = n // 100 * 7 % 12 <= (member + item) / 2
+        rows.append(loan(n, member, item, start, start + dt.timedelta(14), start + dt.timedelta(20 if late else 10)))
+    as_of = dt.date(2024, 6, 1)
+    due = as_of + dt.timedelta(5)
+    rows += [loan(9000, 0, 5, as_of, due), loan(9001, 9, 5, as_of, due), loan(9002, 5, 0, as_of, due), loan(9003, 5, 9, as_of, due),
+             loan(9004, 0, 0, day, as_of - dt.timedelta(1)), loan(9005, 9, 9, day, None)]
+    out = risk.late_return_risk(loans_df(spark, rows), members_df(spark, [member_row(i, f"m{i}") for i in range(10)]),
+                                catalogue_df(spark, [item_row(i) for i in range(10)]), as_of, f"{scratch}/model")
+    p = {r.loan_id: r.late_probability for r in out.collect()}
+    assert p[9001] > p[9000] + 0.1 and p[9003] > p[9002] + 0.1
+    assert (p[9004], p[9005]) == (1.0, 0.0)
+
+
 def test_late_return_risk_scores_every_open_loan(spark, small_dir):
     out = jobs.late_return_risk(spark, small_dir)
     loans = jobs.overdue_fee(spark, small_dir).where("loan_return_date IS NULL")

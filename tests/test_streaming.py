@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from circulo.operators import returns
-from circulo.sources.outputs import new_output_dir
+from circulo.sources.outputs import list_files, new_output_dir, read_published
 from circulo.sources.tables import read_table
 from circulo.streaming import returns as streams
 
@@ -97,8 +97,9 @@ def test_compacted_change_log_gives_the_same_loans(spark, small_dir):
     before = streams.stream_loan_returns(
         spark, streams.read_scan_stream(spark, folder, max_files_per_trigger=1), loans, out)
     expected = sorted(before.collect())
-    assert streams.compact_log(spark, f"{out}/changes", ["loan_id"], ["_seq"], streams.CHANGE_SCHEMA,
-                               min_batches=2)
     latest, remaining = streams._folders(spark, f"{out}/changes")
     assert latest is not None and remaining == []
+    manifest, = (f for f in list_files(spark, f"{out}/merged") if f.endswith("_PUBLISHED.json"))
+    published = read_published(spark, manifest.rpartition("/")[0])["loans"]
+    assert sorted(spark.read.parquet(published).collect()) == expected
     assert sorted(streams.merged_loans(spark, loans, f"{out}/changes").collect()) == expected
