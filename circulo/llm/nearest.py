@@ -18,8 +18,8 @@ from circulo.llm.stored import stored
 #: Rows that a bucket should hold, and that one task compares at once.
 OCCUPANCY = 4096
 QUERY_BLOCK = 512
-#: Perturbed buckets that are considered for a query in one table.
-BEAM = 4096
+#: Buckets within which most queries should reach the wanted coverage in one table.
+PROBES = 512
 _phi = np.vectorize(lambda x: 0.5 * (1 + erf(x / sqrt(2))), otypes=[float])
 
 
@@ -35,7 +35,12 @@ class Index:
 
     @classmethod
     def fit(cls, sample: np.ndarray, rows: int, k: int, tables: int, recall: float, seed: int = 11) -> "Index":
-        """Fit the cell width and the distance at which neighbours are expected on a sample of the rows."""
+        """Fit the cell width, the distance at which neighbours are expected and the number of functions on a sample of the rows.
+
+        More functions make smaller buckets, but spread a query's neighbours over more of them.
+        There are only as many as let nine of ten queries cover their neighbours with ``PROBES``
+        buckets; beyond that, buckets grow with the table.
+        """
         rng = np.random.default_rng(seed)
         functions = max(0, round(log2(max(1, rows) / OCCUPANCY)))
         square = (sample**2).sum(1)
@@ -43,8 +48,12 @@ class Index:
         apart.sort(1)
         rank = min(len(sample) - 1, ceil(k * len(sample) / max(1, rows)))
         spread = float((sample @ rng.normal(size=(sample.shape[1], 32))).std()) or 1.0
-        return cls(rng.normal(size=(tables, sample.shape[1], functions)), rng.random((tables, functions)), 2 * spread,
-                   max(float(np.quantile(apart[:, rank], 0.75)), 1e-9), 1 - (1 - recall) ** (1 / tables))
+        index = cls(rng.normal(size=(tables, sample.shape[1], functions)), rng.random((tables, functions)), 2 * spread,
+                    max(float(np.quantile(apart[:, rank], 0.75)), 1e-9), min(1 - (1 - recall) ** (1 / tables), 1 - 1e-9))
+        reached = np.array([[chance.sum() for _, chance in index.likeliest(p, PROBES)] for p in index.places(sample[:100], 0)])
+        functions = int(np.flatnonzero(np.quantile(reached, 0.1, axis=0) >= index.coverage).max(initial=0))
+        index.projections, index.shifts = index.projections[:, :, :functions], index.shifts[:, :functions]
+        return index
 
     def places(self, x: np.ndarray, table: int) -> np.ndarray:
         return x @ self.projections[table] / self.width + self.shifts[table]
@@ -54,23 +63,33 @@ class Index:
         by = ta.randoms(cells.shape[1] + 1, 13)
         return ta.mix((cells.astype(np.int64).view(np.uint64) * by[1:]).sum(1, dtype=np.uint64) + by[:1] * np.uint64(table + 1)).view(np.int64)
 
-    def probes(self, place: np.ndarray, table: int) -> np.ndarray:
-        """Keys of the cells to visit, likeliest first, until they hold a neighbour often enough.
+    def likeliest(self, place: np.ndarray, most: int, span: int = 2) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``most`` likeliest cells of a neighbour and their chances, by the first 0, 1, 2... functions.
 
         A neighbour at distance r lies a normal step of deviation r away along each projection.
         """
         cells, chance = np.zeros((1, 0), np.int64), np.ones(1)
+        yield cells, chance
         for at in place:
             own = np.floor(at)
-            options = own + np.arange(-2, 3)
-            edges = (np.append(options, own + 3) - at) * self.width / self.reach
+            options = own + np.arange(-span, span + 1)
+            edges = (np.append(options, own + span + 1) - at) * self.width / self.reach
             part = np.diff(_phi(edges))
             chance = (chance[:, None] * part).ravel()
-            cells = np.hstack([np.repeat(cells, 5, 0), np.tile(options.astype(np.int64), len(cells))[:, None]])
-            best = np.argsort(-chance, kind="stable")[:BEAM]
-            cells, chance = cells[best], chance[best]
-        enough = int(np.searchsorted(np.cumsum(chance), self.coverage)) + 1
-        return self.keys(cells[:enough], table)
+            best = np.argsort(-chance, kind="stable")[:most]
+            before, option = np.divmod(best, len(options))
+            cells, chance = np.hstack([cells[before], options[option].astype(np.int64)[:, None]]), chance[best]
+            yield cells, chance
+
+    def probes(self, place: np.ndarray, table: int) -> np.ndarray:
+        """Keys of the cells to visit, likeliest first, until they hold a neighbour often enough."""
+        most, span = PROBES, 2
+        while True:
+            *_, (cells, chance) = self.likeliest(place, most, span)
+            total = np.cumsum(chance)
+            if total[-1] >= self.coverage:
+                return self.keys(cells[:int(np.searchsorted(total, self.coverage)) + 1], table)
+            most, span = 2 * most, span + 1
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
