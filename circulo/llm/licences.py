@@ -39,11 +39,31 @@ TEMPLATES = {
 }
 UNKNOWN = "unknown"
 FEATURES = 1 << 11
-#: Part of a template's word pairs that a paragraph must hold.
+#: Part of a template's word pairs that a statement must hold.
 LEAST_OVERLAP = 0.7
+#: More words than any statement spans.
+APART = 1 << 10
+_MARK = np.isin(np.arange(256), [ord(c) for c in "*#/;%-!<>|"])
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _found = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int64()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())])
 
 
+def unmarked(piece: ta.Piece) -> ta.Piece:
+    """The piece with spaces for comment marks: those before a line's first other character, and those that stand alone."""
+    n = len(piece.data)
+    place = np.arange(n)
+    other = ~_MARK[piece.data] & ~_BLANK[piece.data]
+    fresh = np.append(True, piece.data[:-1] == 10)[:n]
+    fresh[piece.offsets[:-1][np.diff(piece.offsets) > 0]] = True
+    leading = np.maximum.accumulate(np.where(other, place, -1)) < np.maximum.accumulate(np.where(fresh, place, 0))
+    data = np.where(leading & _MARK[piece.data], np.uint8(32), piece.data)
+    w = ta.words(ta.Piece(piece.first, data, piece.offsets))
+    held = np.append(0, np.cumsum(other))
+    for a, b in zip(*(x[held[w.end] == held[w.start]] for x in (w.start, w.end))):
+        data[a:b] = 32
+    return ta.Piece(piece.first, data, piece.offsets)
+
+
 def _grams(texts: list[str]) -> list[np.ndarray]:
     """Hashes of the single words and word pairs of each text."""
     out = []
@@ -120,43 +140,89 @@ def train(docs: DataFrame, sample: int = 1000) -> LicenceModel:
     return LicenceModel(*samples([r.line for r in ordinary]))
 
 
+def spans(at: np.ndarray, pair: np.ndarray, notice: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Where a text holds enough of a notice's word pairs close together: first and last pair, and the part held.
+
+    ``at`` has the ascending places of the text's word pairs.  The tightest of the best windows counts.
+    """
+    reach = len(notice) + len(notice) // 4 + 2
+    own = np.isin(pair, notice)
+    at, pair = at[own], pair[own]
+    starts = at[np.searchsorted(at, at + reach) - np.arange(len(at)) >= LEAST_OVERLAP * len(notice)]
+    if not len(starts):
+        return
+    held, last = np.zeros(len(starts), np.int64), starts.copy()
+    for p in notice:
+        places = np.append(at[pair == p], at[-1] + reach)
+        following = places[np.searchsorted(places, starts)]
+        near = following < starts + reach
+        held += near
+        last = np.where(near, np.maximum(last, following), last)
+    enough = held >= LEAST_OVERLAP * len(notice)
+    starts, held, last = starts[enough], held[enough], last[enough]
+    i = 0
+    while i < len(starts):
+        j = int(np.searchsorted(starts, starts[i] + reach))
+        best = i + int(np.lexsort((-starts[i:j], last[i:j], -held[i:j]))[0])
+        yield int(starts[best]), int(last[best]), float(held[best] / len(notice))
+        i = max(i + 1, int(np.searchsorted(starts, last[best], "right")))
+
+
 def _scan(model: LicenceModel):
     notices = [(family, np.unique(pairs(g[:(len(g) + 1) // 2]))) for family, texts in TEMPLATES.items() for g in _grams(texts)]
     known = np.unique(np.concatenate([p for _, p in notices]))
 
+    def statements(w: ta.Words, line: np.ndarray) -> Iterator[tuple[int, str, float, float]]:
+        """First word, family, probability and overlap of each statement."""
+        pair = pairs(w.hash)
+        # A blank line or another text ends a paragraph, and no statement goes on beyond it.
+        ends = (line[1:] > line[:-1] + 1) | (w.text[1:] != w.text[:-1])
+        word = np.flatnonzero((known[np.minimum(np.searchsorted(known, pair), len(known) - 1)] == pair) & ~ends)
+        shift = np.cumsum(ends)[word] * APART
+        at, pair = word + shift, pair[word]
+        found = []
+        for family, notice in notices:
+            for first, last, overlap in spans(at, pair, notice):
+                a, b = word[np.searchsorted(at, [first, last])].tolist()
+                found.append((a, b + 2, family, overlap))
+        if not found:
+            return
+        guess = model.predict([features(w.hash[a:b]) for a, b, _, _ in found])
+        sure = sorted((family, a, b, overlap, float(chance)) for (a, b, family, overlap), named, chance in zip(found, *guess) if named == family)
+        # Notices of one family that overlap or begin in the same line are one statement.
+        i = 0
+        while i < len(sure):
+            family, first, end, *_ = sure[i]
+            j = i + 1
+            while j < len(sure) and sure[j][0] == family and w.text[sure[j][1]] == w.text[first] and (sure[j][1] < end or line[sure[j][1]] == line[first]):
+                end = max(end, sure[j][2])
+                j += 1
+            overlap, chance = max(x[3:] for x in sure[i:j])
+            yield first, family, chance, overlap
+            i = j
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for piece in ta.pieces(batch.column(1)):
-                w = ta.words(piece)
+                w = ta.words(unmarked(piece))
                 if len(w.hash) < 2:
                     continue
                 lines = np.flatnonzero(piece.data == 10)
-                line = np.searchsorted(lines, w.start) + w.text  # a new text starts a new paragraph too
-                pair = pairs(w.hash)
-                hit = (known[np.minimum(np.searchsorted(known, pair), len(known) - 1)] == pair) & (line[1:] == line[:-1])
-                # Without a pair of any template no template could confirm the paragraph.
-                at = np.unique(line[1:][hit])
-                if not len(at):
-                    continue
-                low, high = np.searchsorted(line, at), np.searchsorted(line, at, "right")
-                words = [w.hash[a:b] for a, b in zip(low, high)]
-                for a, own, family, chance in zip(low.tolist(), words, *model.predict([features(x) for x in words])):
-                    own = pairs(own)
-                    overlap = max((float(np.isin(p, own).mean()) for f, p in notices if f == family), default=0.0)
-                    if family != UNKNOWN and overlap >= LEAST_OVERLAP:
-                        i = int(w.text[a])
-                        before = np.searchsorted(lines, [piece.offsets[i], w.start[a]])
-                        rows.append((batch.column(0)[piece.first + i].as_py(), int(before[1] - before[0]), family, float(chance), overlap))
+                line = np.searchsorted(lines, w.start)
+                for a, family, chance, overlap in statements(w, line):
+                    i = int(w.text[a])
+                    rows.append((batch.column(0)[piece.first + i].as_py(), int(line[a] - np.searchsorted(lines, piece.offsets[i])), family, chance, overlap))
             yield pa.RecordBatch.from_pylist([dict(zip(_found.names, r)) for r in rows], _found)
 
     return scan
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
-    """One row for each licence statement: doc_id, paragraph (line, from 0), family, probability and overlap.
+    """One row for each licence statement: doc_id, paragraph (its first line, from 0), family, probability and overlap.
 
-    The classifier names the family of a paragraph or calls it unknown; a named family counts
-    if the paragraph holds most of one of its notices.  Null and empty texts have none.
+    A statement may be wrapped over several lines, with or without comment marks, but does not
+    go on after a blank line.  It holds most of a notice's word pairs within about the
+    notice's length, and the classifier must name the same family.  Null and empty texts have none.
     """
     return docs.select("doc_id", "text").mapInArrow(_scan(train(docs)), "doc_id long, paragraph long, family string, probability double, overlap double")
