@@ -1,13 +1,16 @@
 """WARC archives as a Spark data source, and pages archived with repeated payloads stored once.
 
-Records are gzip members of their own.  Each names its length in the member's header (the
-``sl`` field), so a reader that does not want a record skips it without reading it, and one
-that wants only headers stops decompressing where the payload begins.
+Written records are gzip members of their own.  Each names its length in the member's header
+(the ``sl`` field), so a reader that does not want a record skips it without reading it, and
+one that wants only headers stops decompressing soon after them.  Archives from elsewhere,
+compressed or not, are read as a stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import io
 import json
 import struct
 import uuid
@@ -28,13 +31,15 @@ from circulo.llm.stored import possibly_in, stored
 from circulo.sources.outputs import new_output_dir
 
 SCHEMA = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+#: Files with this prefix count only once a list names them; an interrupted write leaves some without.
+OWN = "circulo-"
 FILE_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _arrow = pa.schema([*((n, pa.string()) for n in ("record_id", "url", "record_type", "refers_to", "payload_digest")),
                     ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-_names = {"WARC-Record-ID": "record_id", "WARC-Target-URI": "url", "WARC-Type": "record_type",
-          "WARC-Refers-To": "refers_to", "WARC-Payload-Digest": "payload_digest"}
+_names = {b"warc-record-id": "record_id", b"warc-target-uri": "url", b"warc-type": "record_type",
+          b"warc-refers-to": "refers_to", b"warc-payload-digest": "payload_digest"}
 _gzip = struct.Struct("<4sLBBH2sHLL")
 
 
@@ -57,39 +62,93 @@ def encode(record: dict, date: str) -> bytes:
                      packed, struct.pack("<LL", zlib.crc32(plain), len(plain) & 0xFFFFFFFF)])
 
 
-def parse_head(head: bytes) -> dict:
-    """Fields of a record from its WARC and HTTP headers."""
-    warc, _, http = head.partition(b"\r\n\r\n")
-    lines = (x.partition(": ") for x in warc.decode("utf-8", "replace").split("\r\n")[1:])
-    record = dict.fromkeys(_arrow.names) | {_names[k]: v for k, _, v in lines if k in _names}
+def _fields(stream, most: int | None = None) -> tuple[dict[bytes, bytes], int]:
+    """Header fields by lower-cased name, up to a blank line or ``most`` bytes, and the bytes read."""
+    fields: dict[bytes, bytes] = {}
+    name, size = b"", 0
+    while most is None or size < most:
+        line = stream.readline(-1 if most is None else most - size)
+        size += len(line)
+        if not line and most is None:
+            raise EOFError("an archive ends within a record")
+        if not line.strip():
+            break
+        if line[:1] in b" \t":
+            fields[name] = fields.get(name, b"") + b" " + line.strip()
+        else:
+            name, _, value = line.partition(b":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields, size
+
+
+def next_head(stream) -> tuple[dict, int] | None:
+    """The next record without its payload, and the bytes left of its block; None at the end.
+
+    Of a record with an HTTP message the payload is the message's body as stored, of others the whole block.
+    """
+    while (version := stream.readline()) and not version.strip():
+        pass
+    if not version:
+        return None
+    if not version.startswith(b"WARC/"):
+        raise ValueError(f"no WARC record begins with {version[:40]!r}")
+    warc, _ = _fields(stream)
+    record = dict.fromkeys(_arrow.names) | {_names[k]: v.decode("utf-8", "replace") for k, v in warc.items() if k in _names}
     for name in ("record_id", "refers_to"):
         record[name] = record[name] and record[name].strip("<>")
+    # Version 1.0 allows angle brackets around the address.
+    if record["url"] and version.strip() != b"WARC/1.1" and record["url"][0] + record["url"][-1] == "<>":
+        record["url"] = record["url"][1:-1]
     record["payload_digest"] = record["payload_digest"] and record["payload_digest"].partition(":")[2]
-    lengths = [x.partition(b": ")[2] for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-    record["payload_bytes"] = int(lengths[0]) if lengths else None
-    return record
+    left = int(warc[b"content-length"])
+    http = {}
+    if warc.get(b"content-type", b"").lower().startswith(b"application/http"):
+        http, size = _fields(stream, left)
+        left -= size
+    stated = http.get(b"content-length", b"")
+    record["payload_bytes"] = left if record["record_type"] != "revisit" else int(stated) if stated.isdigit() else None
+    return record, left
+
+
+def _read(stream, size: int, keep: bool) -> bytes | None:
+    """The next ``size`` bytes, or None after passing over them."""
+    kept = []
+    while size:
+        part = stream.read(min(size, BATCH_BYTES))
+        if not part:
+            raise EOFError("an archive ends within a record")
+        size -= len(part)
+        if keep:
+            kept.append(part)
+    return b"".join(kept) if keep else None
 
 
 def records(file, wanted, with_payload: bool) -> Iterator[dict]:
-    """Records of an open archive whose headers satisfy ``wanted``; payloads of others are not decompressed."""
+    """Records of an open archive whose headers satisfy ``wanted``; where lengths are stated, payloads of others are not decompressed."""
     at = 0
     while len(start := file.read(_gzip.size)) == _gzip.size:
         magic, _, _, _, _, field, _, size, _ = _gzip.unpack(start)
         if magic != b"\x1f\x8b\x08\x04" or field != b"sl":
-            raise ValueError(f"no record with a stated length at byte {at}")
-        packed = file.read(size - _gzip.size - 8)
-        unpacker = zlib.decompressobj(wbits=-15)
-        head = unpacker.decompress(packed, 4096)
-        while head.count(b"\r\n\r\n") < 2 and unpacker.unconsumed_tail:
-            head += unpacker.decompress(unpacker.unconsumed_tail, 4096)
-        end = head.index(b"\r\n\r\n", head.index(b"\r\n\r\n") + 4) + 4
-        record = parse_head(head[:end])
+            break
+        member = gzip.GzipFile(fileobj=io.BytesIO(start + file.read(size - _gzip.size)))
+        record, left = next_head(member)
         if wanted(record):
             if with_payload and record["record_type"] != "revisit":
-                record["payload"] = (head[end:] + unpacker.decompress(unpacker.unconsumed_tail))[:-4]
+                record["payload"] = _read(member, left, True)
             yield record
         at += size
         file.seek(at)
+    file.seek(at)
+    stream = io.BufferedReader(file, 1 << 20)
+    if start[:2] == b"\x1f\x8b":
+        stream = gzip.GzipFile(fileobj=stream)
+    while found := next_head(stream):
+        record, left = found
+        keep = wanted(record)
+        record["payload"] = _read(stream, left, keep and with_payload and record["record_type"] != "revisit")
+        if keep:
+            yield record
 
 
 @dataclass
@@ -111,7 +170,7 @@ class ArchiveWriter(DataSourceArrowWriter):
         for batch in iterator:
             for i in range(len(batch)):
                 if out is None:
-                    files.append(f"{uuid.uuid4().hex}.warc.gz")
+                    files.append(f"{OWN}{uuid.uuid4().hex}.warc.gz")
                     out, size = store.open_output_stream(f"{root}/{files[-1]}", compression=None), 0
                 member = encode({n: batch.column(n)[i].as_py() for n in _arrow.names}, self.date)
                 out.write(member)
@@ -161,6 +220,9 @@ class ArchiveReader(DataSourceReader):
             if entry.path.endswith(".files.json"):
                 with store.open_input_stream(entry.path) as f:
                     files += json.loads(f.read())
+            elif entry.is_file and entry.base_name.lower().endswith((".warc", ".warc.gz")) and not entry.base_name.startswith(OWN):
+                files.append(entry.base_name)
+        files = list(set(files))  # a list may name files without the prefix
         return [ArchiveFile(f) for f in sorted(files)]
 
     def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
@@ -180,7 +242,10 @@ class ArchiveReader(DataSourceReader):
 
 
 class WarcSource(DataSource):
-    """Format ``warc``.  Options: path, a folder that all tasks reach; payload=false reads headers alone."""
+    """Format ``warc``.  Options: path, a folder that all tasks reach; payload=false reads headers alone.
+
+    All .warc and .warc.gz files of the folder are read, from whatever program they are.
+    """
 
     @classmethod
     def name(cls) -> str:
