@@ -121,11 +121,11 @@ def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(sure, pa.bool_())).select(["a", "b"])
 
 
-def _block(nodes: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Ids, components, signatures and sets of a block of nodes."""
-    node, component, marks, shingles = nodes.values.flatten()
+def _block(nodes: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, components, signatures, bands and sets of a block of nodes."""
+    node, component, marks, bands, shingles = nodes.values.flatten()
     return (node.to_numpy(), component.to_numpy(), np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS),
-            [np.frombuffer(v, np.uint64) for v in shingles.to_pylist()])
+            bands.flatten().to_numpy().reshape(-1, BANDS), [np.frombuffer(v, np.uint64) for v in shingles.to_pylist()])
 
 
 def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +136,11 @@ def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         links = []
         for band, inside, outside in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            x, of_x, marks_x, sets_x = _block(inside)
-            for y, of_y, mark, set_y in zip(*_block(outside)):
-                same = marks_x == mark
-                near = np.flatnonzero((np.count_nonzero(same, axis=1) >= LIKELY * BANDS * ROWS) & (of_x != of_y))
-                first = same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1)
+            x, of_x, marks_x, bands_x, sets_x = _block(inside)
+            for y, of_y, mark, bands_y, set_y in zip(*_block(outside)):
+                near = np.flatnonzero((np.count_nonzero(marks_x == mark, axis=1) >= LIKELY * BANDS * ROWS) & (of_x != of_y))
+                # Marks can agree by chance; only whole band values tell which buckets a pair shares.
+                first = (bands_x[near] == bands_y).argmax(1)
                 links += [(x[i], y) for i in near[first == band] if similar(sets_x[i], set_y)]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -179,12 +179,12 @@ def remaining(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, docs: Dat
                     F.sum("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0"))
     rows = stored(placed.join(largest, "bucket"), "remaining")
     sets = sets_of(docs, rows.select("node")).toDF("node", "shingles").dropDuplicates(["node"])
-    full = rows.join(nodes.select("node", "marks").join(sets, "node"), "node")
+    full = rows.join(nodes.select("node", "marks", "bands").join(sets, "node"), "node")
 
     def blocks(part: DataFrame, size: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK_SHINGLES))
         return (part.groupBy("bucket", "band", block.alias("block"))
-                .agg(F.collect_list(F.struct("node", "component", "marks", "shingles")).alias(size)))
+                .agg(F.collect_list(F.struct("node", "component", "marks", "bands", "shingles")).alias(size)))
 
     return (blocks(full, "inside").join(blocks(full.where("component <> largest"), "outside"), ["bucket", "band"])
             .select("band", "inside", "outside").mapInArrow(_links_across, "a long, b long"))
