@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from circulo.llm import textarrays as ta
 from circulo.llm.components import components
-from circulo.llm.nearduplicates import SHINGLE_WORDS, candidates, confirmed, super_minhash
+from circulo.llm.nearduplicates import BLOCK_SHINGLES, SHINGLE_WORDS, SIMILAR, candidates, confirmed, super_minhash
 from circulo.llm.stored import FILTER_BITS, stored
 
 #: Four bands of two values: paragraphs at similarity 0.75 share one with probability 0.96, equal ones always.
@@ -98,6 +98,56 @@ def shared_bits(bands: DataFrame) -> np.ndarray:
     return bits
 
 
+def _block(nodes: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, components and sets of a block of paragraphs."""
+    node, component, shingles = nodes.values.flatten()
+    return node.to_numpy(), component.to_numpy(), [np.frombuffer(v, np.uint64) for v in shingles.to_pylist()]
+
+
+def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of a bucket: from each outside paragraph one to every other component that it resembles."""
+    part, whole = SIMILAR
+    for batch in batches:
+        links = []
+        for inside, outside in zip(*batch.columns):
+            x, of_x, sets = _block(inside)
+            size = np.array([len(v) for v in sets])
+            value, owner = np.concatenate(sets), np.repeat(np.arange(len(x)), size)
+            order = np.argsort(value)
+            value, owner = value[order], owner[order]
+            for y, of_y, own in zip(*_block(outside)):
+                low = np.searchsorted(value, own)
+                count = np.searchsorted(value, own, "right") - low
+                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                holder, common = np.unique(owner[at], return_counts=True)
+                near = holder[(whole * common >= part * (size[holder] + len(own) - common)) & (of_x[holder] != of_y)]
+                links += [(x[i], y) for i in near[np.unique(of_x[near], return_index=True)[1]]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def remaining(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between paragraphs that share a bucket but no component.
+
+    Those outside a bucket's largest component are compared with the whole bucket, in blocks
+    of bounded size.
+    """
+    placed = (buckets.select("bucket", "node").join(groups, "node", "left").join(sets, "node")
+              .select("bucket", "node", F.coalesce("component", "node").alias("component"), "shingles",
+                      (F.octet_length("shingles") / 8 + 10).cast("long").alias("weight")))
+    largest = (placed.groupBy("bucket", "component").agg(F.sum("weight").alias("n")).groupBy("bucket")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                    F.sum("n").alias("inside"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0"))
+    rows = stored(placed.join(largest, "bucket"), "remaining")
+
+    def blocks(part: DataFrame, size: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK_SHINGLES))
+        return part.groupBy("bucket", block.alias("block")).agg(F.collect_list(F.struct("node", "component", "shingles")).alias(size))
+
+    return (blocks(rows, "inside").join(blocks(rows.where("component <> largest"), "outside"), "bucket")
+            .select("inside", "outside").mapInArrow(_links_across, "a long, b long"))
+
+
 def repeated_passages(docs: DataFrame, hubs: int = 4) -> DataFrame:
     """One row for each passage of a document that other documents hold too.
 
@@ -118,6 +168,10 @@ def repeated_passages(docs: DataFrame, hubs: int = 4) -> DataFrame:
     links = (candidates(buckets, hubs).join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
              .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
     groups = components(links)
+    # A paragraph may resemble others of a large bucket, but none of its most central ones.
+    rest = stored(remaining(buckets.where(F.col("size") > hubs + 1), groups, sets), "rest")
+    if not rest.isEmpty():
+        groups = components(groups.toDF("a", "b").unionByName(rest))
 
     places = found.select("doc_id", "start_word", "end_word", "node").distinct()
     spread = places.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
