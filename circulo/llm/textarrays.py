@@ -3,7 +3,7 @@
 Spark hands each task its texts as Arrow record batches.  These helpers work on the
 UTF-8 bytes of a batch at once, in pieces of about half a megabyte, so memory stays bounded
 and no Python object is made for a word.  Words are runs of anything but ASCII white
-space, with A-Z lower-cased.
+space, with A-Z lower-cased unless a caller asks for them as they are.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ PIECE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint64)
+_AS_IS = np.arange(256, dtype=np.uint64)
+_LOWER = _AS_IS.copy()
 _LOWER[65:91] += 32
 
 
@@ -71,7 +72,7 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
 
 @dataclass
 class Words:
-    """Words of a piece in order: text index, byte range and 64-bit hash of the lower-cased word."""
+    """Words of a piece in order: text index, byte range and 64-bit hash of the word."""
 
     text: np.ndarray
     start: np.ndarray
@@ -82,7 +83,7 @@ class Words:
 _position = randoms(64, 1)
 
 
-def words(piece: Piece) -> Words:
+def words(piece: Piece, lower: bool = True) -> Words:
     global _position
     data, n = piece.data, len(piece.data)
     inside = ~_SPACE[data]
@@ -103,7 +104,7 @@ def words(piece: Piece) -> Words:
     if longest > len(_position):
         _position = randoms(2 * longest, 1)
     # Spaces add nothing, so a word's sum may run on to the next word's start.
-    parts = (_LOWER[data[start[0]:]] + np.uint64(1)) * _position[np.minimum(within, len(_position) - 1)]
+    parts = ((_LOWER if lower else _AS_IS)[data[start[0]:]] + np.uint64(1)) * _position[np.minimum(within, len(_position) - 1)]
     parts[~inside[start[0]:]] = 0
     text = np.searchsorted(piece.offsets, start, "right") - 1
     return Words(text, start, end, mix(np.add.reduceat(parts, start - start[0])))
