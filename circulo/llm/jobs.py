@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulo.llm import decontaminate, language, licences, mixing, nearduplicates, nearest, passages, personal, secrets, warc
+from circulo.llm import decontaminate, exactduplicates, language, licences, mixing, nearduplicates, nearest, passages, personal, secrets, warc
 from circulo.sources.tables import table_path
 
 
@@ -61,3 +61,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, by fixed rules and a trained sequence model."""
     return personal.find_personal_data(_read(spark, data_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and the one of each that is kept."""
+    return exactduplicates.exact_copies(_read(spark, data_dir, "documents"))
