@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from circulo.operators import acquisitions as acq
-from circulo.operators import approx, members, quality, reports, returns, risk, summaries
+from circulo.operators import allocation, approx, forecast, members, quality, reports, returns, risk, suggestions, summaries
 from circulo.plans import sql as sqlreg
 from circulo.sources import snapshot as snap
 from circulo.sources.outputs import ensure_checkpoint_dir, is_folder, new_output_dir, publish, write_table
@@ -201,6 +201,27 @@ def fee_fine_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
                                              _t(spark, data_dir, "overdue_fines"), as_of)
 
 
+def repayment_allocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which fines each repayment pays; writes all fines with the balances that follow."""
+    out = out_dir or new_output_dir(spark, "repayment_allocation")
+    fines = _t(spark, data_dir, "overdue_fines")
+    write_table(allocation.allocate_repayments(_t(spark, data_dir, "repayments"), fines), f"{out}/allocation")
+    stored = spark.read.parquet(f"{out}/allocation")
+    write_table(allocation.fines_after_repayments(fines, stored), f"{out}/overdue_fines")
+    publish(spark, out, {"overdue_fines": f"{out}/overdue_fines"})
+    return stored
+
+
+def borrowed_together(spark: SparkSession, data_dir: str, k: int = 5, min_shared: int = 3) -> DataFrame:
+    """For each item the ``k`` items most often borrowed by the same members."""
+    return suggestions.borrowed_together(_t(spark, data_dir, "loans"), k, min_shared)
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Expected loans per item type and month of a year, and the year before beside what happened."""
+    return forecast.item_demand_forecast(_t(spark, data_dir, "loans"), _t(spark, data_dir, "catalogue"), year)
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 def approx_distinct_borrowers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
