@@ -61,6 +61,11 @@ def _email_rules(table: str) -> list[tuple[str, str, Column]]:
     return [("email_format", "email", ~email_ok(F.col("email")))] if table == "members" else []
 
 
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """Every rule of a table that one row alone can break, as (rule, column, condition)."""
+    return _not_null_rules(table) + _bounds_rules(table) + _email_rules(table)
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """Nulls in the columns the schema declares NOT NULL, one row per (table, column, key)."""
     frames = [_findings(tables[t], t, PRIMARY_KEYS[t], _not_null_rules(t)) for t in REQUIRED_COLUMNS]
@@ -164,7 +169,7 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     reference rules add one aggregation or anti join each.
     """
     row_level = [
-        _findings(tables[t], t, PRIMARY_KEYS[t], _not_null_rules(t) + _bounds_rules(t) + _email_rules(t))
+        _findings(tables[t], t, PRIMARY_KEYS[t], row_rules(t))
         for t in PRIMARY_KEYS]
     parts = row_level + [
         check_primary_key(tables).select(*VIOLATION_COLUMNS),

@@ -16,11 +16,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from circulo.operators import acquisitions as acq
-from circulo.operators import allocation, approx, forecast, members, quality, reports, returns, risk, suggestions, summaries
+from circulo.operators import allocation, approx, forecast, ingest, members, quality, reports, returns, risk, suggestions, summaries
 from circulo.plans import sql as sqlreg
 from circulo.sources import snapshot as snap
 from circulo.sources.outputs import ensure_checkpoint_dir, is_folder, new_output_dir, publish, write_table
-from circulo.sources.schemas import CATALOGUE, LOANS, MEMBERS
+from circulo.sources.schemas import CATALOGUE, LOANS, MEMBERS, STORED_TABLES
 from circulo.sources.tables import Library, read_table, table_path
 from circulo.streaming import returns as streams
 
@@ -316,6 +316,20 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return acq.assign_item_ids(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "acquisitions"))
 
 
+def load_library(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load an export of all five tables into a new library without violations; returns the refused rows."""
+    out = out_dir or new_output_dir(spark, "load_library")
+    exports = {name: spark.read.parquet(table_path(data_dir, name)) for name in STORED_TABLES}
+    loaded, refused, unreadable = ingest.load_tables(exports)
+    for name in STORED_TABLES:
+        write_table(loaded[name], f"{out}/{name}")
+        write_table(refused[name], f"{out}/refused/{name}")
+        write_table(unreadable[name], f"{out}/unreadable/{name}")
+    publish(spark, out, {name: f"{out}/{name}" for name in STORED_TABLES})
+    return ingest.refusals({name: spark.read.parquet(f"{out}/refused/{name}") for name in STORED_TABLES}).unionByName(
+        ingest.refusals({name: spark.read.parquet(f"{out}/unreadable/{name}") for name in STORED_TABLES}))
+
+
 def load_acquisitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and append new items; writes the next catalogue and the rejects."""
     out = out_dir or new_output_dir(spark, "load_acquisitions")
