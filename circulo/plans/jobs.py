@@ -16,11 +16,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from circulo.operators import acquisitions as acq
-from circulo.operators import allocation, approx, forecast, ingest, members, quality, reports, returns, risk, suggestions, summaries
+from circulo.operators import allocation, approx, forecast, ingest, members, nightly, quality, reports, returns, risk, suggestions, summaries
 from circulo.plans import sql as sqlreg
 from circulo.sources import snapshot as snap
 from circulo.sources.outputs import ensure_checkpoint_dir, is_folder, new_output_dir, publish, write_table
-from circulo.sources.schemas import CATALOGUE, LOANS, MEMBERS, STORED_TABLES
+from circulo.sources.schemas import CATALOGUE, INCOMING_TABLES, LOANS, MEMBERS, STORED_TABLES
 from circulo.sources.tables import Library, read_table, table_path
 from circulo.streaming import returns as streams
 
@@ -435,10 +435,7 @@ def release_returned_books(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def process_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A whole return run; writes and publishes the next loans and catalogue together."""
-    ensure_checkpoint_dir(spark)
     out = out_dir or new_output_dir(spark, "process_returns")
-    # All three results are deterministic functions of the same inputs, so
-    # the tables written by separate jobs agree with each other.
     nxt_loans, nxt_cat, report = returns.process_returns(
         _t(spark, data_dir, "loans"), _t(spark, data_dir, "loan_returns"), _t(spark, data_dir, "catalogue"))
     write_table(nxt_loans, f"{out}/loans")
@@ -448,6 +445,43 @@ def process_returns(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/report")
 
 
+def fine_late_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fine every loan that a scan returns late; writes the next fines table and the refused fines."""
+    out = out_dir or new_output_dir(spark, "fine_late_returns")
+    loans, fines = _t(spark, data_dir, "loans"), _t(spark, data_dir, "overdue_fines")
+    returned = returns.returned_loans(loans, _t(spark, data_dir, "loan_returns"))
+    new, refused = returns.fine_late_returns(loans, returned, _t(spark, data_dir, "members"), fines)
+    write_table(new, f"{out}/new_fines")
+    write_table(refused, f"{out}/refused")
+    stored = spark.read.parquet(f"{out}/new_fines")
+    write_table(fines.unionByName(stored.select(fines.columns)), f"{out}/overdue_fines")
+    publish(spark, out, {"overdue_fines": f"{out}/overdue_fines"})
+    return stored
+
+
+def mark_overdue_items(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Mark items with an overdue loan as Overdue; writes the next catalogue."""
+    out = out_dir or new_output_dir(spark, "mark_overdue_items")
+    write_table(returns.mark_overdue_items(_t(spark, data_dir, "catalogue"), _t(spark, data_dir, "loans"), as_of), f"{out}/catalogue")
+    publish(spark, out, {"catalogue": f"{out}/catalogue"})
+    return spark.read.schema(CATALOGUE).parquet(f"{out}/catalogue")
+
+
+def nightly_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole nightly run over all four batches, published at once; returns the changes per table."""
+    out = out_dir or new_output_dir(spark, "nightly_update")
+    before = {name: _t(spark, data_dir, name) for name in nightly.TABLES}
+    batches = {name: _t(spark, data_dir, name) for name in INCOMING_TABLES}
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    after, rejected = nightly.apply_batches(before, batches, store)
+    publish(spark, out, {name: f"{out}/{name}" for name in after})
+    return store(nightly.report(before, after, rejected), "report")
+
+
 # ---------------------------------------------------------------- snapshots
 
 def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
