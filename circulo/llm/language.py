@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulo.llm import textarrays as ta
+from circulo.llm.stored import possibly_in, stored
 
 DIMENSIONS = 1 << 12
 BLOCK = 256
@@ -65,6 +66,9 @@ class LanguageModel:
     least: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
+        if not self.languages:
+            n = len(texts)
+            return pa.StructArray.from_arrays([pa.array([UNKNOWN] * n, pa.string()), pa.array(np.zeros(n)), pa.array(np.zeros(n, bool))], ["lang", "score", "rejected"])
         lang: list[str] = []
         score: list[np.ndarray] = [np.zeros(0)]
         rejected: list[np.ndarray] = [np.zeros(0, bool)]
@@ -84,7 +88,8 @@ class LanguageModel:
         """A struct of lang, score and rejected for a text column.
 
         ``lang`` is the nearest learned language, or ``und`` for a text that is null or has no
-        letter; such a text is rejected, as is one too far from every centroid.
+        letter; such a text is rejected, as is one too far from every centroid.  A model that
+        had no language to learn from answers ``und`` and rejects nothing.
         """
         @F.arrow_udf(PREDICTION)
         def predict(texts: pa.Array) -> pa.Array:
@@ -109,8 +114,8 @@ def train(labelled: DataFrame, sample: int = 300, clusters: int = 4, slack: floa
     """Learn from the columns text and lang.
 
     N-gram document frequencies cover every labelled text.  The centroids are fitted on at
-    most about ``sample`` texts of each language, drawn by a hash of the text.  A centroid
-    rejects texts whose closeness is under ``slack`` times the lowest of its own sample.
+    most ``sample`` different texts of each language, those with the lowest hashes.  A
+    centroid rejects texts whose closeness is under ``slack`` times the lowest of its own sample.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
 
@@ -121,17 +126,22 @@ def train(labelled: DataFrame, sample: int = 300, clusters: int = 4, slack: floa
                 total += (counts > 0).sum(0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS)), pa.array(total)], ["gram", "texts"])
 
-    per_language = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not per_language:
-        raise ValueError("no text has a language to learn from")
+    known = labelled.count()
+    if not known:
+        return LanguageModel(np.zeros(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0))
     counted = labelled.select("text").mapInArrow(frequency, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
     texts = np.zeros(DIMENSIONS)
     for r in counted.collect():
         texts[r.gram] = r.texts
-    idf = np.log((1 + sum(per_language.values())) / (1 + texts)) + 0.1
+    idf = np.log((1 + known) / (1 + texts)) + 0.1
 
-    share = F.create_map(*[F.lit(x) for lang, n in per_language.items() for x in (lang, min(1.0, sample / n))])
-    drawn = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) < share[F.col("lang")])
+    # Copies of a text count once, however many there are.
+    keyed = labelled.withColumn("key", F.xxhash64("text"))
+    lowest = Window.partitionBy("lang").orderBy("key")
+    chosen = keyed.select("lang", "key").distinct().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= sample).drop("place")
+    chosen = stored(chosen, "chosen")
+    likely = possibly_in(keyed, "key", chosen.select("key"), "likely").where("likely")
+    drawn = likely.groupBy("lang", "key").agg(F.first("text").alias("text")).join(chosen, ["lang", "key"]).select("text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +172,8 @@ def held_out() -> Column:
 def identify(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred, score and rejected.
 
-    The model learns from the documents that are not held out and have a language.
+    The model learns from the documents that are not held out and have a language.  If there
+    are none, every language is ``und``.
     """
     model = train(docs.where(~held_out()))
     guess = docs.select("doc_id", held_out().alias("held_out"), model.column("text").alias("guess"))

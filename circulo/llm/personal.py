@@ -18,7 +18,8 @@ KINDS = ("email", "ip", "card", "phone")
 FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 _local = re.compile(r"[A-Za-z0-9._%+-]")
 _domain = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Starting only where no digit stands before finds the same and reads a long number once.
+_ip = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _card = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -49,7 +50,7 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
         else:
             done = max(done, at + 1)
         at = text.find("@", max(at + 1, done))
-    found += [(*m.span(), "ip") for m in _ip.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split("."))]
+    found += [(*m.span(), "ip") for m in _ip.finditer(text) if all(len(x) < 4 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     found += [(*m.span(), "card") for m in _card.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [(*m.span(), "phone") for m in _phone.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
