@@ -224,6 +224,8 @@ def near_duplicates(docs: DataFrame, hubs: int = 5) -> DataFrame:
     sets = sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("node")))
     links = (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
              .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
+    # Stored here, so that no task runs the workers of two steps at once.
+    links = stored(links, "links")
     several = (members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                .where("a < b").select("a", "b"))
     groups = components(links.unionByName(several))

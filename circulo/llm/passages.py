@@ -1,8 +1,9 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs cut where their content says.
 
-A copied passage seldom begins and ends with a line of its own.  Texts are therefore cut
-after clauses, so a passage yields the same paragraphs wherever it stands, and adjacent
-repeated paragraphs are joined again.
+A copied passage seldom begins and ends with a line of its own.  Texts are therefore cut at
+words that are chosen by their neighbours only, so a passage yields the same paragraphs
+wherever it stands.  Adjacent repeated paragraphs are joined again, and where they are too
+short to tell, runs of words around them are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,39 +18,58 @@ from pyspark.sql import functions as F
 from circulo.llm import textarrays as ta
 from circulo.llm.components import components
 from circulo.llm.nearduplicates import BLOCK_SHINGLES, SHINGLE_WORDS, SIMILAR, candidates, confirmed, super_minhash
-from circulo.llm.stored import FILTER_BITS, stored
+from circulo.llm.stored import FILTER_BITS, rows_of, stored
 
 #: Four bands of two values: paragraphs at similarity 0.75 share one with probability 0.96, equal ones always.
 BANDS, ROWS = 4, 2
-#: A clause of at least so many words ends a paragraph; shorter ones go with the next.
-PARAGRAPH_WORDS = 8
-#: Adjacent repeated paragraphs count as a passage from so many words on.
-PASSAGE_WORDS = 25
-_CLAUSE_END = np.isin(np.arange(256), [ord(c) for c in ".!?;:,"])
+#: A text is cut after a word whose hash is the lowest among so many words on either side.
+#: Paragraphs have 12 words on average, and 998 of 1000 runs of 51 words hold a whole one.
+NEIGHBOURS = 5
+#: Words that a repeated passage has at least.
+PASSAGE_WORDS = 51
 _found = pa.schema([("doc_id", pa.int64()), ("start_word", pa.int64()), ("end_word", pa.int64()), ("node", pa.int64()),
                     ("bands", pa.list_(pa.int64())), ("shingles", pa.binary())])
 
 
+def _cuts(w: ta.Words) -> np.ndarray:
+    """Whether a paragraph ends after each word."""
+    by = ta.randoms(2, 29)
+    rank = w.hash * by[0]
+    rank[:-1] += w.hash[1:] * by[1]
+    rank = ta.mix(rank)
+    cut, lowest = np.ones(len(rank), bool), np.ones(len(rank), bool)
+    for step in range(1, NEIGHBOURS + 1):
+        other = w.text[step:] != w.text[:-step]
+        cut[step:] &= other | (rank[step:] < rank[:-step])
+        lowest[step:] &= other | (rank[step:] <= rank[:-step])
+        lowest[:-step] &= other | (rank[:-step] <= rank[step:])
+    cut &= lowest
+    # Where a few words repeat over and over, no place differs from the next: every sixth repetition ends a paragraph.
+    count = np.cumsum(lowest)
+    since = count - np.maximum.accumulate(np.where(cut, count, 0))
+    cut |= lowest & (since % (NEIGHBOURS + 1) == 0)
+    cut[:-1] |= w.text[1:] != w.text[:-1]
+    cut[-1:] = True
+    return cut
+
+
 class Paragraphs:
     """Paragraphs of a piece: text index, word range within the text, distinct shingles, fingerprint and bands."""
 
     def __init__(self, piece: ta.Piece):
         w = ta.words(piece)
-        n = len(w.hash)
-        last = np.ones(n, bool)
-        last[:-1] = w.text[1:] != w.text[:-1]
-        line = np.append(piece.data, 0)[w.end] == 10
-        # Long clauses are cut at words chosen by their hash.
-        stop = last | line | _CLAUSE_END[piece.data[w.end - 1]] | (w.hash % np.uint64(16) == 0)
-        ends = np.flatnonzero(stop) + 1
+        ends = np.flatnonzero(_cuts(w)) + 1
         length = np.diff(np.append(0, ends))
-        ends = ends[(length >= PARAGRAPH_WORDS) | last[ends - 1]]
-        starts = np.append(0, ends)[:-1]
+        # Only the rests at the edges of a text are shorter than that.
+        whole = length > NEIGHBOURS
+        inside = np.repeat(whole, length)
+        starts, ends, length = (ends - length)[whole], ends[whole], length[whole]
         self.count = len(ends)
         self.text = w.text[starts]
         base = np.searchsorted(w.text, self.text)
         self.start, self.end = starts - base, ends - base
-        unit, _, value = ta.shingles(ta.Words(np.repeat(np.arange(self.count), ends - starts), w.start, w.end, w.hash), SHINGLE_WORDS)
+        self.words = np.bincount(w.text, minlength=piece.count)
+        unit, _, value = ta.shingles(ta.Words(np.repeat(np.arange(self.count), length), w.start[inside], w.end[inside], w.hash[inside]), SHINGLE_WORDS)
         order = np.lexsort((value, unit))
         unit, value = unit[order], value[order]
         new = np.ones(len(value), bool)
@@ -62,6 +82,24 @@ class Paragraphs:
         self.bands = ta.mix((sketch * ta.randoms(ROWS, 17)).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _long_enough(p: Paragraphs, repeated: np.ndarray) -> np.ndarray:
+    """Those of the ``repeated`` paragraphs that a repeated passage can hold.
+
+    It ends inside the next paragraph that is not repeated, at the latest, so a few repeated
+    words between others are no passage.
+    """
+    same = p.text[1:] == p.text[:-1]
+    first = repeated.copy()
+    first[1:] &= ~(repeated[:-1] & same)
+    last = repeated.copy()
+    last[:-1] &= ~(repeated[1:] & same)
+    a, b = np.flatnonzero(first), np.flatnonzero(last)
+    before, after = np.append(False, same)[a], np.append(same, False)[b]
+    low = np.where(before, p.start[a - 1] + 1, 0)
+    high = np.where(after, p.end[np.minimum(b + 1, p.count - 1)] - 1, p.words[p.text[b]])
+    return repeated & (high - low >= PASSAGE_WORDS)[np.maximum(np.cumsum(first) - 1, 0)] if len(a) else repeated
+
+
 def _all_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in ta.pieces(batch.column(1)):
@@ -76,7 +114,7 @@ def _repeated(bits: np.ndarray):
                 p = Paragraphs(piece)
                 cell = p.bands & (FILTER_BITS - 1)
                 likely = (bits[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-                at = np.flatnonzero(likely.any(1))
+                at = np.flatnonzero(_long_enough(p, likely.any(1)))
                 low, high = np.searchsorted(p.unit, at), np.searchsorted(p.unit, at, "right")
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(piece.first + p.text[at])), pa.array(p.start[at]), pa.array(p.end[at]), pa.array(p.node[at]),
@@ -148,8 +186,41 @@ def remaining(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFra
             .select("inside", "outside").mapInArrow(_links_across, "a long, b long"))
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of ``PASSAGE_WORDS`` words around given places of texts: doc_id, start_word and hash."""
+    by, steps = ta.randoms(PASSAGE_WORDS, 31), np.arange(PASSAGE_WORDS)
+    for batch in batches:
+        for piece in ta.pieces(batch.column(1)):
+            w = ta.words(piece)
+            first = np.searchsorted(w.text, np.arange(piece.count + 1))
+            for i, places in enumerate(batch.column(2).slice(piece.first, piece.count)):
+                start, end = (x.to_numpy() for x in places.values.flatten())
+                low, high = np.maximum(end - PASSAGE_WORDS, 0), np.minimum(start, first[i + 1] - first[i] - PASSAGE_WORDS)
+                at = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.arange, low, high + 1)]))
+                value = ta.mix((w.hash[first[i] + at[:, None] + steps] * by).sum(1))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first + i, 1).take(pa.array(np.zeros(len(at), np.int64))),
+                                                  pa.array(at), pa.array(value.view(np.int64))], ["doc_id", "start_word", "run"])
+
+
+def shared_runs(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Runs of ``PASSAGE_WORDS`` words that hold one of the ``places`` and stand in several documents."""
+    wanted = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("places")), "places")
+    texts = rows_of(docs, "doc_id", wanted.select("doc_id")).join(wanted, "doc_id").select("doc_id", "text", "places")
+    runs = stored(texts.mapInArrow(_runs, "doc_id long, start_word long, run long"), "runs")
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
+    return runs.join(shared, "run").select("doc_id", "start_word", (F.col("start_word") + PASSAGE_WORDS).alias("end_word"), "first_doc_id")
+
+
+def joined(places: DataFrame) -> DataFrame:
+    """Adds ``passage``, a number for each stretch of a document that touching or overlapping places cover."""
+    order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
+    covered = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce((F.col("start_word") > covered).cast("int"), F.lit(0))
+    return places.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order)).drop("apart")
+
+
 def repeated_passages(docs: DataFrame, hubs: int = 4) -> DataFrame:
-    """One row for each passage of a document that other documents hold too.
+    """One row for each passage of at least 51 words that other documents hold too.
 
     doc_id, start_word and end_word (exclusive), first_doc_id, the smallest doc_id that has a
     part of the passage, and removed: false only in that document.  Paragraphs match from a
@@ -167,7 +238,7 @@ def repeated_passages(docs: DataFrame, hubs: int = 4) -> DataFrame:
     sets = stored(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
     links = (candidates(buckets, hubs).join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
              .select("a", "b", "set_a", "set_b").mapInArrow(confirmed, "a long, b long"))
-    groups = components(links)
+    groups = components(stored(links, "links"))
     # A paragraph may resemble others of a large bucket, but none of its most central ones.
     rest = stored(remaining(buckets.where(F.col("size") > hubs + 1), groups, sets), "rest")
     if not rest.isEmpty():
@@ -179,10 +250,13 @@ def repeated_passages(docs: DataFrame, hubs: int = 4) -> DataFrame:
     across = named.groupBy("component").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("last")).where("first_doc_id < last")
     known = stored(named.join(across, "component").select("node", "first_doc_id"), "repeated")
 
-    order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    apart = (F.col("start_word") > F.lag("end_word").over(order)).cast("int")
-    return (places.join(known, "node").withColumn("apart", F.coalesce(apart, F.lit(0)))
-            .withColumn("passage", F.sum("apart").over(order)).groupBy("doc_id", "passage")
+    whole = Window.partitionBy("doc_id", "passage")
+    paragraphs = stored(joined(places.join(known, "node")).withColumn("words", F.max("end_word").over(whole) - F.min("start_word").over(whole)), "known")
+    # Where paragraphs cover less than a passage, the words around them decide.  They are
+    # compared wherever the same paragraphs stand.
+    short = stored(paragraphs.where(F.col("words") < PASSAGE_WORDS).select("node").distinct(), "short")
+    exact = shared_runs(docs, paragraphs.join(short, "node"))
+    sure = paragraphs.where(F.col("words") >= PASSAGE_WORDS).select(exact.columns)
+    return (joined(sure.unionByName(exact)).groupBy("doc_id", "passage")
             .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("end_word") - F.col("start_word") >= PASSAGE_WORDS)
             .select("doc_id", "start_word", "end_word", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")))

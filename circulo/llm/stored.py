@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulo.sources.outputs import new_output_dir, write_table
 
 
+#: Rows go to Python in batches of at most so many bytes.  A batch lies outside the heap, in
+#: buffers that double as they grow, so that large ones take an executor over its limit.
+BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    name, size = BATCH
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return the stored table.
 
@@ -15,7 +34,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     than its running tasks.
     """
     path = new_output_dir(df.sparkSession, name)
-    write_table(df, path)
+    with small_batches(df.sparkSession):
+        write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
