@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulo.llm import textarrays as ta
-from circulo.llm.stored import possibly_in, stored
 
 DIMENSIONS = 1 << 12
 BLOCK = 256
@@ -138,10 +137,9 @@ def train(labelled: DataFrame, sample: int = 300, clusters: int = 4, slack: floa
     # Copies of a text count once, however many there are.
     keyed = labelled.withColumn("key", F.xxhash64("text"))
     lowest = Window.partitionBy("lang").orderBy("key")
-    chosen = keyed.select("lang", "key").distinct().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= sample).drop("place")
-    chosen = stored(chosen, "chosen")
-    likely = possibly_in(keyed, "key", chosen.select("key"), "likely").where("likely")
-    drawn = likely.groupBy("lang", "key").agg(F.first("text").alias("text")).join(chosen, ["lang", "key"]).select("text", "lang")
+    ranked = keyed.select("lang", "key").distinct().withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= sample)
+    limits = F.create_map(*[F.lit(x) for r in ranked.groupBy("lang").agg(F.max("key").alias("last")).collect() for x in (r.lang, r["last"])])
+    drawn = keyed.where(F.col("key") <= limits[F.col("lang")]).groupBy("lang", "key").agg(F.first("text").alias("text")).select("text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
