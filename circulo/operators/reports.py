@@ -276,3 +276,27 @@ def overdue_escalation_list(loans: DataFrame, members: DataFrame, as_of="2025-01
     return (per.join(contacts, "member_id", "left")
                .select("member_id", "overdue_loans", "max_days_overdue", "accrued_fee",
                        notice.alias("notice"), "first_name", "last_name", "email", "telephone"))
+
+
+def loans_out_by_date(loans: DataFrame, start, end) -> DataFrame:
+    """Loans out, and those of them overdue, on every date from ``start`` to ``end``.
+
+    A loan adds one on the day it begins (or becomes overdue) and takes it away on the day it
+    is returned.  The sums of a day are small, so one pass over the loans serves all dates.
+    """
+    made, due, returned = F.col("loan_date"), F.col("loan_due_date"), F.col("loan_return_date")
+    out = distinct_loans(loans, (returned.isNull() | (returned > made)) & (made <= as_date(end)), ["loan_id", "loan_date", "loan_due_date", "loan_return_date"])
+    late = F.greatest(made, F.date_add(due, 1))
+    was_late = due.isNotNull() & (returned.isNull() | (late < returned))
+
+    def step(at, change: int, overdue) -> F.Column:
+        return F.struct(F.greatest(at, as_date(start)).alias("on_date"), F.lit(change).alias("out"), overdue.alias("late"))
+
+    none = F.lit(0)
+    steps = F.array(step(made, 1, none), F.when(returned.isNotNull(), step(returned, -1, F.when(was_late, -1).otherwise(0))),
+                    F.when(was_late, step(late, 0, F.lit(1))))
+    changes = out.select(F.inline(F.array_compact(steps))).groupBy("on_date").agg(F.sum("out").alias("out"), F.sum("late").alias("late"))
+    dates = loans.sparkSession.range(1).select(F.explode(F.sequence(as_date(start), as_date(end))).alias("on_date"))
+    so_far = Window.orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
+    return dates.join(changes, "on_date", "left").select(
+        "on_date", F.coalesce(F.sum("out").over(so_far), none).alias("loans_out"), F.coalesce(F.sum("late").over(so_far), none).alias("overdue"))

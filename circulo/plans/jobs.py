@@ -110,6 +110,11 @@ def loans_open_on_date(spark: SparkSession, data_dir: str, on_date="2024-06-30")
     return reports.loans_open_on_date(_t(spark, data_dir, "loans"), on_date)
 
 
+def loans_out_by_date(spark: SparkSession, data_dir: str, start="2019-01-01", end="2024-12-31") -> DataFrame:
+    """Loans out, and overdue ones among them, on every date from start to end."""
+    return reports.loans_out_by_date(_t(spark, data_dir, "loans"), start, end)
+
+
 def late_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed loans returned after their due date, with days late."""
     return reports.late_returns_report(_t(spark, data_dir, "loans"))
