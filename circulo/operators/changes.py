@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circulo.functions.hashing import digest_columns
+
+#: Digests are taken for at most so many ranges of keys, so the list of those that differ stays small.
+KEY_RANGES = 4096
+
 
 def compared(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """One row per key of either state: the key, ``change`` and ``changed_columns``.
@@ -13,9 +18,24 @@ def compared(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     equals only null.  Rows that repeat a key must be copies and count once.
     """
     columns = sorted(c for c in before.columns if c != key)
-    old, new = (df.dropDuplicates([key]).select(key, F.struct(*columns).alias("row")) for df in (before, after))
-    rows = old.join(new, old[key].eqNullSafe(new[key]), "full")
-    differs = F.array_compact(F.array(*[F.when(~old["row"][c].eqNullSafe(new["row"][c]), F.lit(c)) for c in columns]))
-    change = (F.when(old["row"].isNull(), F.lit("added")).when(new["row"].isNull(), F.lit("removed"))
+    old, new = (df.dropDuplicates([key]).select(F.col(key).alias(f"{side}_key"), F.struct(*columns).alias(side)) for side, df in (("old", before), ("new", after)))
+    rows = old.join(new, F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    change = (F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("removed"))
               .when(F.size(differs) > 0, F.lit("changed")))
-    return rows.select(F.coalesce(old[key], new[key]).alias(key), change.alias("change"), F.when(change == "changed", differs).alias("changed_columns"))
+    return rows.select(F.coalesce("old_key", "new_key").alias(key), change.alias("change"), F.when(change == "changed", differs).alias("changed_columns"))
+
+
+def differing_ranges(before: DataFrame, after: DataFrame, key: str, ranges: int = KEY_RANGES) -> tuple[DataFrame, DataFrame]:
+    """The rows of both states in those ranges of the integer ``key`` where the states differ.
+
+    Each range is reduced to a row count and a digest inside the scans, so rows of equal
+    ranges are never shuffled.
+    """
+    low, high = before.select(key).unionByName(after.select(key)).agg(F.min(key), F.max(key)).first()
+    width = 1 if low is None else (high - low) // ranges + 1
+    number = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    old, new = (df.groupBy(number.alias("range")).agg(*digest_columns(df)) for df in (before, after))
+    same = old.join(new, ["range", "row_count", "digest"])
+    apart = F.broadcast(old.select("range").union(new.select("range")).distinct().join(same, "range", "left_anti"))
+    return tuple(df.withColumn("range", number).join(apart, "range", "left_semi").select(df.columns) for df in (before, after))

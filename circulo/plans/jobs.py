@@ -16,10 +16,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from circulo.operators import acquisitions as acq
-from circulo.operators import allocation, approx, forecast, ingest, members, nightly, quality, reports, returns, risk, suggestions, summaries
+from circulo.operators import allocation, approx, forecast, holdings, ingest, members, nightly, quality, reports, returns, risk, suggestions, summaries
 from circulo.plans import sql as sqlreg
 from circulo.sources import snapshot as snap
-from circulo.sources.outputs import ensure_checkpoint_dir, is_folder, new_output_dir, publish, write_table
+from circulo.sources.outputs import ensure_checkpoint_dir, is_folder, new_output_dir, publish, read_published, write_table
 from circulo.sources.schemas import CATALOGUE, INCOMING_TABLES, LOANS, MEMBERS, STORED_TABLES
 from circulo.sources.tables import Library, read_table, table_path
 from circulo.streaming import returns as streams
@@ -115,6 +115,16 @@ def loans_out_by_date(spark: SparkSession, data_dir: str, start="2019-01-01", en
     return reports.loans_out_by_date(_t(spark, data_dir, "loans"), start, end)
 
 
+def items_lent_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans of an item made while an earlier loan of it was still out: missed return scans or wrong item ids."""
+    return holdings.items_lent_twice(_t(spark, data_dir, "loans"))
+
+
+def titles_already_held(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of the acquisitions batch, the catalogue titles that contain its title."""
+    return holdings.titles_already_held(_t(spark, data_dir, "acquisitions"), _t(spark, data_dir, "catalogue"))
+
+
 def late_returns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed loans returned after their due date, with days late."""
     return reports.late_returns_report(_t(spark, data_dir, "loans"))
@@ -513,6 +523,21 @@ def restore_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | Non
     return snap.restore_snapshot(spark, snapshot_dir, target)
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str, older_dir: str | None = None, newer_dir: str | None = None) -> DataFrame:
+    """Every row that differs between two snapshots (by default, of ``data_dir`` before and after a nightly run)."""
+    tables = _db(spark, data_dir).tables()
+    if older_dir is None:
+        older_dir = new_output_dir(spark, "snapshot")
+        snap.snapshot_export(spark, tables, older_dir)
+    if newer_dir is None:
+        run = new_output_dir(spark, "nightly_update")
+        nightly_update(spark, data_dir, run)
+        updated = {name: spark.read.schema(STORED_TABLES[name]).parquet(path) for name, path in read_published(spark, run).items()}
+        newer_dir = new_output_dir(spark, "snapshot")
+        snap.snapshot_export(spark, tables | updated, newer_dir)
+    return snap.snapshot_changes(spark, older_dir, newer_dir)
+
+
 # ---------------------------------------------------------------- streaming
 
 # Files per micro-batch of the scan stream: bounds each micro-batch's size.

@@ -8,20 +8,24 @@ independent and run concurrently.  ``snapshot_verify`` re-reads
 each table, recomputes count and digest and compares them with the manifest;
 a table that cannot be read is a failed verdict, not an error.
 ``restore_snapshot`` restores all tables to a new folder only when every
-table verifies.
+table verifies.  ``snapshot_changes`` lists the rows that differ between two
+snapshots.
 """
 
 from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from circulo.functions.hashing import digest_columns
+from circulo.operators.changes import compared, differing_ranges
 from circulo.sources.outputs import path_exists, read_text, write_table, write_text
-from circulo.sources.schemas import STORED_TABLES
+from circulo.sources.schemas import PRIMARY_KEYS, STORED_TABLES
 
 MANIFEST = "_MANIFEST.json"
 
@@ -34,6 +38,7 @@ VERDICT_SCHEMA = StructType([
     StructField("rows_expected", LongType()), StructField("rows_found", LongType()),
     StructField("reason", StringType()),
 ])
+CHANGES_SCHEMA = "table_name string, row_key string, change string, changed_columns array<string>"
 RESTORE_SCHEMA = StructType([
     StructField("table_name", StringType()), StructField("restored", BooleanType()),
     StructField("rows_restored", LongType()),
@@ -114,3 +119,22 @@ def restore_snapshot(spark: SparkSession, folder: str, target: str) -> DataFrame
     write_text(spark, f"{target}/_RESTORED.json",
                json.dumps({"from": folder, "tables": [r[0] for r in restored]}, sort_keys=True))
     return spark.createDataFrame(restored, RESTORE_SCHEMA)
+
+
+def snapshot_changes(spark: SparkSession, older: str, newer: str) -> DataFrame:
+    """One row per table and key that was added, removed or changed between two snapshots.
+
+    ``changed_columns`` names the columns that differ.  A table whose manifests agree is not
+    read, and of the others only ranges of keys that differ are compared row by row.
+    """
+    old, new = ({e["table_name"]: e for e in read_manifest(spark, folder)} for folder in (older, newer))
+    if old.keys() != new.keys():
+        raise ValueError(f"the snapshots hold different tables: {sorted(old.keys() ^ new.keys())}")
+
+    def changes(name: str) -> DataFrame:
+        key = PRIMARY_KEYS[name]
+        tables = (spark.read.schema(STORED_TABLES[name]).parquet(f"{folder}/{name}") for folder in (older, newer))
+        rows = compared(*differing_ranges(*tables, key), key).where("change is not null")
+        return rows.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), "change", "changed_columns")
+
+    return reduce(DataFrame.unionByName, [changes(name) for name in old if old[name] != new[name]], spark.createDataFrame([], CHANGES_SCHEMA))
