@@ -45,6 +45,24 @@ def test_a_long_list_of_items_is_paired_in_many_tasks(spark):
     assert suggestions.paired_items(lent, 10).where("shared = 1").count() == 200 * 199 // 2
 
 
+def test_items_are_not_paired_where_one_member_is_among_the_widest_borrowers_of_both(spark):
+    lent = spark.range(300).select(F.lit(1).cast("long").alias("member_id"), F.col("id").alias("item_id"), (F.col("id") >= 20).alias("widest"))
+    cells = suggestions.block_pairs(lent, 10)
+    assert cells.agg(F.sum(F.size("left") * F.size("right"))).first()[0] <= 20 * 300
+    seen = {(x, y) for r in cells.collect() for x in r.left for y in r.right}
+    assert {(min(p), max(p)) for p in seen if p[0] != p[1]} == {(x, y) for x in range(20) for y in range(x + 1, 300)}
+
+
+@pytest.mark.parametrize("min_shared", [3, 8])
+def test_suggestions_where_every_shelf_has_its_own_widest_borrowers(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(suggestions, "STEP_PAIRS", 50)
+    rng = random.Random(min_shared)
+    pairs = [(1000 * shelf + reader, 100 * shelf + i) for shelf in range(4) for reader in range(3) for i in range(0, 30, reader + 1)]
+    pairs += [(rng.randint(0, 25), 100 * rng.randint(0, 3) + rng.randint(0, 29)) for _ in range(1200)]
+    got = suggestions.borrowed_together(loans_df(spark, [loan(n, m, i) for n, (m, i) in enumerate(pairs)]), min_shared=min_shared, block_items=9)
+    assert sorted(tuple(r) for r in got.collect()) == plain_suggestions(pairs, 5, min_shared)
+
+
 def plain_allocation(repayments, fines):
     holder = {f[0]: f[1] for f in fines}
     left = {f[0]: f[2] for f in fines}
