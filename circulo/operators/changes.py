@@ -18,12 +18,15 @@ def compared(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     equals only null.  Rows that repeat a key must be copies and count once.
     """
     columns = sorted(c for c in before.columns if c != key)
-    old, new = (df.dropDuplicates([key]).select(F.col(key).alias(f"{side}_key"), F.struct(*columns).alias(side)) for side, df in (("old", before), ("new", after)))
-    rows = old.join(new, F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    # Null keys match too.  Written as two plain columns, one shuffle serves both steps.
+    held = [F.col(key).isNull().alias("none"), F.coalesce(key, F.lit(0)).alias("held")]
+    old, new = (df.select(*held, *columns).repartition("none", "held").dropDuplicates(["none", "held"]).select("none", "held", F.struct(*columns).alias(side))
+                for side, df in (("old", before), ("new", after)))
+    rows = old.join(new, ["none", "held"], "full")
     differs = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
     change = (F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("removed"))
               .when(F.size(differs) > 0, F.lit("changed")))
-    return rows.select(F.coalesce("old_key", "new_key").alias(key), change.alias("change"), F.when(change == "changed", differs).alias("changed_columns"))
+    return rows.select(F.when(~F.col("none"), F.col("held")).alias(key), change.alias("change"), F.when(change == "changed", differs).alias("changed_columns"))
 
 
 def differing_ranges(before: DataFrame, after: DataFrame, key: str, ranges: int = KEY_RANGES) -> tuple[DataFrame, DataFrame]:
