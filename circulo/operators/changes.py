@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circulo.functions.hashing import digest_columns
+from circulo.functions.hashing import digest_columns, row_hash
 
 #: Digests are taken for at most so many ranges of keys, so the list of those that differ stays small.
 KEY_RANGES = 4096
@@ -29,6 +29,18 @@ def compared(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return rows.select(F.when(~F.col("none"), F.col("held")).alias(key), change.alias("change"), F.when(change == "changed", differs).alias("changed_columns"))
 
 
+def change_counts(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: ``rows_before``, ``rows_added`` and ``rows_changed``, counting distinct keys.
+
+    Rows are compared by their 64-bit hashes, so only keys and hashes are shuffled.
+    """
+    old, new = (df.select(F.col(key).alias("key"), row_hash(df.select(sorted(df.columns))).cast("long").alias("hash"), F.lit(is_new).alias("is_new"))
+                for df, is_new in ((before, False), (after, True)))
+    keys = old.unionByName(new).repartition("key").groupBy("key").agg(
+        F.max(F.when(~F.col("is_new"), F.col("hash"))).alias("old"), F.max(F.when(F.col("is_new"), F.col("hash"))).alias("new"))
+    return keys.agg(F.count("old").alias("rows_before"), F.count_if(F.col("old").isNull()).alias("rows_added"), F.count_if(F.col("old") != F.col("new")).alias("rows_changed"))
+
+
 def differing_ranges(before: DataFrame, after: DataFrame, key: str, ranges: int = KEY_RANGES) -> tuple[DataFrame, DataFrame]:
     """The rows of both states in those ranges of the integer ``key`` where the states differ.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulo.operators.acquisitions import load_acquisitions
-from circulo.operators.changes import compared
+from circulo.operators.changes import change_counts
 from circulo.operators.members import register_members, update_member_details
 from circulo.operators.returns import apply_returns, fine_late_returns, returned_loans, unused_scans
 from circulo.sources.outputs import ensure_checkpoint_dir
@@ -59,9 +59,7 @@ def apply_batches(before: dict[str, DataFrame], batches: dict[str, DataFrame], s
 def report(before: dict[str, DataFrame], after: dict[str, DataFrame], rejected: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """One row per table: rows before, added, changed and rejected."""
     def counted(name: str) -> DataFrame:
-        rows = compared(before[name], after[name], PRIMARY_KEYS[name])
-        return rows.agg(F.count_if(~F.col("change").eqNullSafe("added")).alias("rows_before"), F.count_if(F.col("change") == "added").alias("rows_added"),
-                        F.count_if(F.col("change") == "changed").alias("rows_changed")).select(F.lit(name).alias("table_name"), "*")
+        return change_counts(before[name], after[name], PRIMARY_KEYS[name]).select(F.lit(name).alias("table_name"), "*")
 
     refused = reduce(DataFrame.unionByName, [df.select(F.lit(table).alias("table_name")) for (table, _), df in rejected.items()])
     return (reduce(DataFrame.unionByName, map(counted, TABLES))

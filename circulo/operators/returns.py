@@ -150,9 +150,9 @@ def fine_late_returns(loans: DataFrame, returned: DataFrame, members: DataFrame,
 
 def unused_scans(scans: DataFrame, loans: DataFrame) -> DataFrame:
     """Scans that return no loan, one row per ``return_seq``, with the reason of each delivery."""
-    keys = loans.select("loan_id", "item_id").dropDuplicates(["loan_id"])
-    lent = keys.select("item_id").distinct().withColumn("_lent", F.lit(True))
-    judged = (scans.join(keys.select("loan_id", F.lit(True).alias("_loan")), "loan_id", "left").join(lent, "item_id", "left"))
+    known = loans.select("loan_id").distinct().withColumn("_loan", F.lit(True))
+    lent = loans.select("item_id").distinct().withColumn("_lent", F.lit(True))
+    judged = scans.join(known, "loan_id", "left").join(lent, "item_id", "left")
     reason = (F.when(F.col("loan_return_date").isNull(), F.lit("no_return_date"))
               .when(F.col("loan_id").isNotNull() & F.col("_loan").isNull(), F.lit("unknown_loan"))
               .when(F.col("loan_id").isNull() & F.col("_lent").isNull(), F.lit("item_never_lent")))

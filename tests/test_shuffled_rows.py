@@ -43,3 +43,10 @@ def two_states(spark):
 
 def test_comparing_two_states_shuffles_each_once(two_states, shuffled_joins):
     assert plan(changes.compared(*two_states, "loan_id")).count("Exchange hashpartitioning") == 2
+
+
+def test_counted_changes_are_those_found_by_comparing(two_states):
+    rows = [r.change for r in changes.compared(*two_states, "loan_id").collect()]
+    counts = changes.change_counts(*two_states, "loan_id")
+    assert tuple(counts.first()) == (41, rows.count("added"), rows.count("changed")) == (41, 10, 9)
+    assert plan(counts).count("Exchange hashpartitioning") == 1 and "Join" not in plan(counts)
