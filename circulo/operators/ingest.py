@@ -140,7 +140,8 @@ def load_tables(exports: dict[str, DataFrame]):
     loaded, refused, unreadable = {}, {}, {}
     for table, schema in STORED_TABLES.items():
         typed, unreadable[table] = typed_load(exports[table], schema)
-        once = typed.dropDuplicates([PRIMARY_KEYS[table]]) if table == "loans" else typed
+        # Nearly every loan comes once: collapsing them in the scans, ahead of the shuffle, would only take memory.
+        once = typed.repartition("loan_id").dropDuplicates(["loan_id"]) if table == "loans" else typed
         loaded[table], refused[table] = bulk_append(table, None, once, PRIMARY_KEYS[table], parents=dict(loaded))
     return loaded, refused, unreadable
 

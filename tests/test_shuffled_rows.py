@@ -34,6 +34,11 @@ def unstored(monkeypatch, shuffled_joins):
         monkeypatch.setattr(module, "materialize", lambda df: df)
 
 
+def test_loading_an_export_collapses_loans_after_the_shuffle(spark, small_dir, unstored):
+    loaded, _, _ = ingest.load_tables({name: read_table(spark, small_dir, name) for name in STORED_TABLES})
+    assert not collapsed_first(loaded["loans"])
+
+
 @pytest.fixture()
 def two_states(spark):
     before = [loan(n, n % 5, n) for n in range(40)] + [loan(3, 3, 3), loan(None, 1, 1)]
