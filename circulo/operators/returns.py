@@ -94,16 +94,18 @@ def returned_loans(loans: DataFrame, scans: DataFrame) -> DataFrame:
     A scan with a loan id targets that loan; a scan without one targets every loan of its
     item.  Item-only scans are first reduced to one winner per item, so a busy item costs one
     row per loan, not one per scan and loan.  The highest ``return_seq`` decides, and the
-    latest date where scans share it.  The result is small and stored, as several tables follow from it.
+    latest date where scans share it.  Loans are joined before repeated ones are collapsed, so
+    only rows that a scan returns are grouped.  The result is small and stored, as several tables follow from it.
     """
     dated = scans.where(F.col("loan_return_date").isNotNull())
     by_loan = winning_scans(dated.where(F.col("loan_id").isNotNull()).drop("item_id"), "loan_id")
     by_item = winning_scans(dated.where(F.col("loan_id").isNull()).drop("loan_id"), "item_id")
-    loan_keys = loans.select("loan_id", "item_id").dropDuplicates(["loan_id"])
+    loan_keys = loans.select("loan_id", "item_id")
     via_item = salted_join(loan_keys, by_item, "item_id", hot_from=loans)
-    targets = (loan_keys.join(by_loan, "loan_id").unionByName(via_item).groupBy("loan_id", "item_id")
-                        .agg(F.max(F.struct("_seq", "_new_return")).alias("_w")))
-    return materialize(targets.select("loan_id", "item_id", F.col("_w._seq").alias("_seq"), F.col("_w._new_return").alias("_new_return")))
+    # Nearly every loan comes once, so collapsing them ahead of the shuffle would only take memory.
+    targets = (loan_keys.join(by_loan, "loan_id").unionByName(via_item).repartition("loan_id").groupBy("loan_id")
+                        .agg(F.max(F.struct("_seq", "_new_return", "item_id")).alias("_w")))
+    return materialize(targets.select("loan_id", "_w.item_id", "_w._seq", "_w._new_return"))
 
 
 def apply_returns(loans: DataFrame, returned: DataFrame, catalogue: DataFrame):

@@ -39,6 +39,10 @@ def test_loading_an_export_collapses_loans_after_the_shuffle(spark, small_dir, u
     assert not collapsed_first(loaded["loans"])
 
 
+def test_returned_loans_are_collapsed_after_the_joins(spark, small_dir, unstored):
+    assert not collapsed_first(returns.returned_loans(read_table(spark, small_dir, "loans"), read_table(spark, small_dir, "loan_returns")))
+
+
 @pytest.fixture()
 def two_states(spark):
     before = [loan(n, n % 5, n) for n in range(40)] + [loan(3, 3, 3), loan(None, 1, 1)]
