@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from circulo.functions.fees import DEFAULT_RATE, is_overdue
 from circulo.functions.text import fold
 from circulo.operators.ids import assign_dense_ids
-from circulo.operators.loans import LOAN_COLUMNS, distinct_loans, open_loan
+from circulo.operators.loans import LOAN_COLUMNS, open_loan
 from circulo.operators.skew import salted_join
 from circulo.sources.outputs import materialize
 from circulo.sources.schemas import FINE_MONEY
@@ -135,9 +135,10 @@ def fine_late_returns(loans: DataFrame, returned: DataFrame, members: DataFrame,
     for each day late.  Loans without a known member are refused with a reason.  Applied to the
     loans as returned, it finds nothing more to fine.
     """
-    open_loans = distinct_loans(loans, open_loan() & F.col("loan_due_date").isNotNull(), ["loan_id", "member_id", "loan_due_date"])
+    open_loans = loans.where(open_loan() & F.col("loan_due_date").isNotNull()).select("loan_id", "member_id", "loan_due_date")
+    # Repeated loans are collapsed last, among the few that are late.
     late = (open_loans.join(returned.select("loan_id", F.col("_new_return").alias("loan_return_date")), "loan_id")
-            .where("loan_return_date > loan_due_date"))
+            .where("loan_return_date > loan_due_date").dropDuplicates(["loan_id"]))
     known = members.select("member_id", F.lit(True).alias("_known"))
     amount = (F.date_diff("loan_return_date", "loan_due_date") * F.lit(rate)).cast(FINE_MONEY)
     judged = materialize(late.join(known, "member_id", "left").withColumn("total_overdue_fine", amount))

@@ -43,6 +43,12 @@ def test_returned_loans_are_collapsed_after_the_joins(spark, small_dir, unstored
     assert not collapsed_first(returns.returned_loans(read_table(spark, small_dir, "loans"), read_table(spark, small_dir, "loan_returns")))
 
 
+def test_late_loans_are_collapsed_after_the_join(spark, small_dir, unstored):
+    loans, scans, members, fines = (read_table(spark, small_dir, name) for name in ("loans", "loan_returns", "members", "overdue_fines"))
+    _, refused = returns.fine_late_returns(loans, returns.returned_loans(loans, scans), members, fines)
+    assert not collapsed_first(refused)
+
+
 @pytest.fixture()
 def two_states(spark):
     before = [loan(n, n % 5, n) for n in range(40)] + [loan(3, 3, 3), loan(None, 1, 1)]
